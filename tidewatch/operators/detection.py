@@ -117,18 +117,26 @@ class Detection:
             self._n_labels = vocabulary_size(self.vocab)
         return self._n_labels
 
-    def verdicts(self) -> DataFrame:
+    def verdicts(self, for_events: DataFrame | None = None) -> DataFrame:
+        """Per-file verdicts; with ``for_events``, only for the paths those
+        events name, so a micro-batch probes and scores just its own files."""
         t = self.tables
-        return file_verdicts(t.image_files, t.model_outputs, self.vocab, self.n_labels)
+        files, outputs = t.image_files, t.model_outputs
+        if for_events is not None:
+            paths = for_events.select("source_file").where(F.col("source_file").isNotNull()).distinct()
+            files = files.join(paths.withColumnRenamed("source_file", "path"), on="path", how="left_semi")
+            outputs = outputs.join(paths, on="source_file", how="left_semi")
+        return file_verdicts(files, outputs, self.vocab, self.n_labels)
 
     def events(self) -> DataFrame:
         return self.tables.camera_events
 
-    def classified(self, events: DataFrame | None = None) -> DataFrame:
+    def classified(self, events: DataFrame | None = None, only_named_files: bool = False) -> DataFrame:
         """Kept events with all their own columns plus route, label,
         probability and reason."""
         events = self.events() if events is None else events
-        return apply_verdicts(events, self.verdicts(), self.watchlist)
+        verdicts = self.verdicts(events if only_named_files else None)
+        return apply_verdicts(events, verdicts, self.watchlist)
 
     def detections(self, events: DataFrame | None = None) -> DataFrame:
         """The job's result rows: msg_offset, camera_id, route, label,
