@@ -105,9 +105,11 @@ class Detection:
     """The detection job's inputs and shared sub-results for one table folder."""
 
     def __init__(self, tables: Tables, watchlist: Sequence[str] = DEFAULT_WATCHLIST,
-                 label_file: str = "labels-main.txt"):
+                 label_file: str = "labels-main.txt", model_outputs: DataFrame | None = None):
+        """``model_outputs`` replaces the logged outputs, e.g. with live scores."""
         self.tables = tables
         self.watchlist = tuple(watchlist)
+        self.model_outputs = tables.model_outputs if model_outputs is None else model_outputs
         self.vocab = label_vocabulary(tables.label_files, label_file)
         self._n_labels: int | None = None
 
@@ -120,8 +122,7 @@ class Detection:
     def verdicts(self, for_events: DataFrame | None = None) -> DataFrame:
         """Per-file verdicts; with ``for_events``, only for the paths those
         events name, so a micro-batch probes and scores just its own files."""
-        t = self.tables
-        files, outputs = t.image_files, t.model_outputs
+        files, outputs = self.tables.image_files, self.model_outputs
         if for_events is not None:
             paths = for_events.select("source_file").where(F.col("source_file").isNotNull()).distinct()
             files = files.join(paths.withColumnRenamed("source_file", "path"), on="path", how="left_semi")
