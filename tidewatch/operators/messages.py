@@ -66,8 +66,10 @@ def tracking_documents(tracked: DataFrame, *extra) -> DataFrame:
 
 def percent_text(probability: Column) -> Column:
     """Probability with exactly two decimals, half away from zero, '.' mark."""
-    rounded = F.round(probability.cast("decimal(12,6)"), 2)
-    return F.format_string("%.2f", rounded.cast("double"))
+    # float -> double is exact; the wide decimal keeps that value, and
+    # decimal rounding is half-up (away from zero) on it.
+    rounded = F.round(probability.cast("double").cast("decimal(38,18)"), 2)
+    return rounded.cast("decimal(38,2)").cast("string")
 
 
 def audit_message(source_file: Column, label: Column, probability: Column) -> Column:
