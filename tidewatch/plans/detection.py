@@ -23,6 +23,21 @@ from tidewatch.sources.tables import Tables
 RESULT_COLUMNS = ["msg_offset", "camera_id", "route", "label", "probability", "reason"]
 
 
+# Reference SQL (DuckDB, tables as views by name) for the relational queries.
+FILTER_EXISTING_IMAGES_SQL = """
+SELECT msg_offset, camera_id, location, latitude, longitude, timestamp, source_file
+FROM camera_events
+WHERE source_file IN (SELECT path FROM image_files)
+"""
+
+MISSING_IMAGE_EVENTS_SQL = """
+SELECT msg_offset, camera_id, source_file, ingest_ts
+FROM camera_events e
+WHERE e.source_file IS NULL
+   OR NOT EXISTS (SELECT 1 FROM image_files f WHERE f.path = e.source_file)
+"""
+
+
 def _detection(spark: SparkSession, tables_dir: str, watchlist=DEFAULT_WATCHLIST) -> Detection:
     return Detection(Tables(spark, tables_dir), watchlist)
 

@@ -12,6 +12,68 @@ from tidewatch.session import fresh_dir
 from tidewatch.sources.tables import Tables
 
 
+# Reference SQL (DuckDB, tables as views by name, TimeZone UTC).
+EVENT_TOPIC_READ_SQL = """
+SELECT msg_offset, msg_key AS key, coalesce(camera_id, '') AS camera_id, coalesce(location, '') AS location,
+       coalesce(latitude, '') AS latitude, coalesce(longitude, '') AS longitude,
+       coalesce(timestamp, '') AS timestamp, coalesce(source_file, '') AS source_file, ingest_ts
+FROM camera_events
+"""
+
+REDELIVERED_EVENTS_SQL = """
+SELECT min(msg_offset) AS first_offset, count(*) AS copies,
+       min(ingest_ts) AS first_ingest, max(ingest_ts) AS last_ingest
+FROM camera_events
+GROUP BY msg_key, camera_id, location, latitude, longitude, timestamp, source_file
+HAVING count(*) >= 2
+"""
+
+DEDUP_EVENTS_SQL = """
+SELECT msg_offset, msg_key, camera_id, location, latitude, longitude, timestamp, source_file, ingest_ts
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY msg_key, camera_id, location, latitude, longitude, timestamp, source_file
+        ORDER BY msg_offset) AS rn
+      FROM camera_events)
+WHERE rn = 1
+"""
+
+CAMERA_MISSING_IMAGE_RATE_SQL = """
+SELECT e.camera_id, count(*) AS messages, count(*) FILTER (WHERE f.path IS NULL) AS missing,
+       count(*) FILTER (WHERE f.path IS NULL) / count(*) AS missing_share
+FROM camera_events e LEFT JOIN image_files f ON f.path = e.source_file
+GROUP BY e.camera_id
+"""
+
+GEO_POINT_PARSE_SQL = """
+WITH parsed AS (
+  SELECT msg_offset,
+         CASE WHEN regexp_full_match(trim(latitude), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(latitude) AS DOUBLE) END AS lat0,
+         CASE WHEN regexp_full_match(trim(longitude), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+              THEN TRY_CAST(trim(longitude) AS DOUBLE) END AS lon0
+  FROM camera_events)
+SELECT msg_offset, lat, lon,
+       CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN {'lat': lat, 'lon': lon} END AS point
+FROM (SELECT msg_offset,
+             CASE WHEN abs(lat0) <= 90 THEN lat0 END AS lat,
+             CASE WHEN abs(lon0) <= 180 THEN lon0 END AS lon
+      FROM parsed)
+"""
+
+EVENT_TIME_PARSE_SQL = """
+WITH parsed AS (
+  SELECT msg_offset, ingest_ts,
+         CASE WHEN regexp_full_match(timestamp,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+              THEN TRY_CAST(CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN timestamp
+                                 ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS event_ts
+  FROM camera_events)
+SELECT msg_offset, event_ts,
+       (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS delay_seconds
+FROM parsed
+"""
+
+
 def event_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed messages with the six fields as text and null made ''."""
     return E.topic_view(Tables(spark, tables_dir).camera_events)
