@@ -189,6 +189,24 @@ def publish_detections(classified: DataFrame, image_files: DataFrame, out: str,
           .select("msg_offset", "camera_id", "source_file", "reason", *keep), "rejects")
 
 
+def staged_counts(events: DataFrame, classified: DataFrame) -> DataFrame:
+    """input, dropped, rejected, alerts, tracked from the staged rows.
+
+    Kept rows are counted from the already-written classified table, so the
+    images are not probed again; input is a plain count of the messages.
+    """
+    kept = classified.agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if(F.col("route") == "reject").alias("rejected"),
+        F.count_if(F.col("route") == "alert").alias("alerts"),
+        F.count_if(F.col("route") == "track").alias("tracked")).first()
+    n_input = events.count()
+    spark = classified.sparkSession
+    return spark.createDataFrame(
+        [(n_input, n_input - kept["kept"], kept["rejected"], kept["alerts"], kept["tracked"])],
+        "input long, dropped long, rejected long, alerts long, tracked long")
+
+
 def detection_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     watchlist: Sequence[str] = DEFAULT_WATCHLIST) -> DataFrame:
     """Run detection once over all events and publish every output.
@@ -203,7 +221,7 @@ def detection_batch(spark: SparkSession, tables_dir: str, output_dir: str | None
     sinks.write_table(d.classified(), classified_path)
     classified = spark.read.parquet(classified_path)
     publish_detections(classified, d.tables.image_files, out, 0)
-    sinks.write_table(d.outcome_counts(), f"{out}/counts")
+    sinks.write_table(staged_counts(d.events(), classified), f"{out}/counts")
     return spark.read.parquet(f"{out}/result").select(*RESULT_COLUMNS)
 
 
