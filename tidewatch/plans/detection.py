@@ -251,22 +251,27 @@ def tracking_outbox(spark: SparkSession, tables_dir: str, output_dir: str | None
     return spark.read.parquet(out).where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
-def detection_backfill(spark: SparkSession, tables_dir: str, first_date: str | date = "2026-04-01",
-                       last_date: str | date = "2026-04-07", output_dir: str | None = None) -> DataFrame:
+def detection_backfill(spark: SparkSession, tables_dir: str, first_date: str | date | None = None,
+                       last_date: str | date | None = None, output_dir: str | None = None) -> DataFrame:
     """Re-run detection for a range of ingest dates and replace exactly those
     dates in the result, outboxes and reject table.
 
     Outputs are partitioned by ``ingest_date``; dynamic partition overwrite
     replaces the chosen dates and leaves every other date as it was, so
-    running the backfill twice equals running it once.
+    running the backfill twice equals running it once. Without dates, the
+    range is every ingest date present.
     """
     from tidewatch.functions.timeparse import utc_date
 
     d = _detection(spark, tables_dir)
     out = output_dir or fresh_dir(spark, "backfill")
-    events = (d.events().withColumn("ingest_date", utc_date(F.col("ingest_ts")))
-              .where(F.col("ingest_date").between(F.lit(str(first_date)).cast("date"),
-                                                  F.lit(str(last_date)).cast("date"))))
+    dated = d.events().withColumn("ingest_date", utc_date(F.col("ingest_ts")))
+    if first_date is None or last_date is None:
+        bounds = dated.agg(F.min("ingest_date").alias("lo"), F.max("ingest_date").alias("hi")).first()
+        first_date = first_date or bounds["lo"]
+        last_date = last_date or bounds["hi"]
+    events = dated.where(F.col("ingest_date").between(F.lit(str(first_date)).cast("date"),
+                                                      F.lit(str(last_date)).cast("date")))
     staged = f"{out}/_staged/{first_date}_{last_date}"
     sinks.write_table(d.classified(events), staged)
     classified = spark.read.parquet(staged)
