@@ -40,3 +40,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def write_to_kafka(df: DataFrame, bootstrap_servers: str, topic: str, key_col: str = "key") -> None:
+    """Publish rows as JSON values keyed by ``key_col`` (needs the Spark Kafka
+    connector on the classpath). Delivery is at least once: a replayed batch
+    may publish again, so consumers de-duplicate on ``msg_offset``."""
+    value = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != key_col]))
+    (df.select(F.col(key_col).cast("string").alias("key"), value.alias("value"))
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic).save())
