@@ -23,10 +23,6 @@ from tidewatch.sources.tables import Tables
 
 DEFAULT_WATCHLIST = ("speedboat",)
 
-EVENT_COLUMNS = ["msg_offset", "msg_key", "camera_id", "location", "latitude", "longitude",
-                 "timestamp", "source_file", "ingest_ts"]
-
-
 def existing_events(events: DataFrame, image_files: DataFrame) -> DataFrame:
     """Events whose source_file equals a stored path byte for byte."""
     paths = image_files.select(F.col("path").alias("source_file"))
@@ -39,11 +35,6 @@ def missing_events(events: DataFrame, image_files: DataFrame) -> DataFrame:
     return events.join(paths, on="source_file", how="left_anti")
 
 
-def unique_outputs(model_outputs: DataFrame) -> DataFrame:
-    """One score row per source_file; rows sharing a path are copies."""
-    return model_outputs.dropDuplicates(["source_file"])
-
-
 def vector_verdicts(model_outputs: DataFrame, vocab: DataFrame, n_labels: int) -> DataFrame:
     """Per scored path: top_idx, probability, label and a reject reason.
 
