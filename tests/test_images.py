@@ -86,3 +86,22 @@ def test_normalize_golden_case():
     out = images.normalize(np.array([0, 117, 255], dtype=np.float32))
     assert out.tolist() == [-117.0, 0.0, 138.0]
     assert out.dtype == np.float32
+
+
+def test_probe_cache_gives_the_same_answers(spark, odd):
+    import tempfile
+
+    from tidewatch.sources.tables import Tables
+
+    files = Tables(spark, odd).image_files
+    cache = tempfile.mkdtemp(prefix="probe-cache-") + "/probes"
+    cold = images.probe_files(files, cache).toPandas().sort_values("path").reset_index(drop=True)
+    warm = images.probe_files(files, cache).toPandas().sort_values("path").reset_index(drop=True)
+    assert cold.equals(warm)
+    direct = files.select("path", "content").toPandas()
+    by_path = dict(zip(direct.path, direct.content))
+    for row in cold.itertuples():
+        ok, width, height, mode = png.probe(by_path[row.path])
+        assert bool(row.valid) == ok
+        if ok:
+            assert (row.width, row.height, row.mode) == (width, height, mode)

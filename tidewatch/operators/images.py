@@ -47,10 +47,42 @@ def probe_image(content: Column) -> Column:
     return _probe_udf(content)
 
 
-def probe_files(image_files: DataFrame) -> DataFrame:
-    """(path, length, valid, width, height, mode): one row per stored file."""
-    probed = image_files.select("path", "length", probe_image(F.col("content")).alias("p"))
-    return probed.select("path", "length", "p.valid", "p.width", "p.height", "p.mode")
+PROBE_CACHE = "image-probes"
+
+
+def probe_files(image_files: DataFrame, cache_dir: str | None = None) -> DataFrame:
+    """(path, length, valid, width, height, mode): one row per stored file.
+
+    Whether bytes decode depends on the bytes alone, so probe results are
+    keyed by the content's SHA-256. With ``cache_dir`` (by default a folder
+    under the session's work folder) digests already probed are read back
+    and only contents never seen before go through the Python decoder; their
+    results are appended for later jobs and batches. Hashing runs in the
+    JVM, so a repeat job costs a scan and a join on 64-character digests
+    instead of a Python decode per file.
+    """
+    hashed = image_files.select("path", "length", "content", F.sha2(F.col("content"), 256).alias("digest"))
+    spark = image_files.sparkSession
+    if cache_dir is None:
+        from tidewatch.session import work_root
+
+        cache_dir = f"{work_root(spark)}/{PROBE_CACHE}"
+    from tidewatch.operators.sinks import table_exists
+
+    if table_exists(spark, f"{cache_dir}/_SUCCESS"):
+        known = spark.read.parquet(cache_dir).dropDuplicates(["digest"])
+        unseen = hashed.join(known.select("digest"), on="digest", how="left_anti")
+    else:
+        known, unseen = None, hashed
+    fresh = (unseen.select("digest", "content").dropDuplicates(["digest"])
+             .select("digest", probe_image(F.col("content")).alias("p"))
+             .select("digest", "p.valid", "p.width", "p.height", "p.mode")).persist()
+    if known is None or fresh.limit(1).count() > 0:
+        fresh.write.mode("append").parquet(cache_dir)
+    fresh.unpersist()
+    probes = spark.read.parquet(cache_dir).dropDuplicates(["digest"])
+    return (hashed.select("path", "length", "digest").join(probes, on="digest", how="inner")
+            .select("path", "length", "valid", "width", "height", "mode"))
 
 
 def image_rejects(image_files: DataFrame) -> DataFrame:
