@@ -78,3 +78,14 @@ def test_backfill_replaces_only_its_dates(spark, sf001):
     assert sorted(again.msg_offset) == sorted(inside.msg_offset)
     outbox = spark.read.parquet(f"{out}/alert_outbox")
     assert outbox.count() == int((batch.route == "alert").sum())
+
+
+def test_windowed_stats_restart_counts_nothing_twice(spark, sf001):
+    out = tempfile.mkdtemp(prefix="windowed-restart-")
+    first = jobs.windowed_sighting_stats_stream(spark, sf001, output_dir=out).toPandas()
+    second = jobs.windowed_sighting_stats_stream(spark, sf001, output_dir=out).toPandas()
+    key = ["window_start", "locationname", "predictionlabel"]
+    assert not second.duplicated(key).any()
+    merged = first.merge(second, on=key, suffixes=("_1", "_2"))
+    assert len(merged) == len(first) == len(second)
+    assert (merged.n_1 == merged.n_2).all()

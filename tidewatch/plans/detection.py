@@ -110,11 +110,12 @@ def tracking_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return messages.tracking_documents(d.routed(["track"]))
 
 
-def prediction_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One audit line per classified event; appended to an audit table.
+def prediction_audit(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                     batch_id: int = 0) -> DataFrame:
+    """One audit line per classified event, appended to the audit table.
 
-    The number of classified events of the run is exposed through a Spark
-    ``Observation`` on the written rows.
+    The number of classified events is observed on the written rows (a Spark
+    ``Observation``, no extra pass) and recorded per run in ``runs``.
     """
     from pyspark.sql import Observation
 
@@ -123,9 +124,12 @@ def prediction_audit(spark: SparkSession, tables_dir: str, output_dir: str | Non
     observation = Observation("prediction_audit")
     observed = audit.observe(observation, F.count(F.lit(1)).alias("classified"))
     out = output_dir or fresh_dir(spark, "prediction-audit")
-    sinks.write_batch(observed, out, 0)
-    spark.conf.set("tidewatch.audit.classified", str(observation.get.get("classified", 0)))
-    return spark.read.parquet(out).select("msg_offset", "source_file", "message")
+    sinks.write_batch(observed, f"{out}/lines", batch_id)
+    counts = spark.createDataFrame([(batch_id, int(observation.get.get("classified", 0)))],
+                                   "batch_id long, classified long")
+    sinks.write_partitions(counts, f"{out}/runs", ["batch_id"])
+    return (spark.read.parquet(f"{out}/lines").where(F.col("batch_id") == batch_id)
+            .select("msg_offset", "source_file", "message"))
 
 
 def low_confidence_detections(spark: SparkSession, tables_dir: str, threshold: float = 20.0) -> DataFrame:

@@ -75,8 +75,16 @@ FROM parsed
 
 
 def event_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed messages with the six fields as text and null made ''."""
-    return E.topic_view(Tables(spark, tables_dir).camera_events)
+    """Keyed messages with the six fields as text and null made ''.
+
+    The topic is read whole (from the earliest offset) with the declared
+    message schema, never an inferred one.
+    """
+    from tidewatch.schemas import TOPIC_MESSAGE
+    from tidewatch.sources.tables import table_path
+
+    topic = spark.read.schema(TOPIC_MESSAGE).parquet(table_path(tables_dir, "camera_events"))
+    return E.topic_view(topic)
 
 
 def event_text_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
