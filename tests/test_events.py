@@ -106,3 +106,22 @@ def test_validation_reasons(spark, odd):
         if rec.timestamp not in (None, "") and py_event_ts(rec.timestamp) is None:
             want.add((offset, "bad_timestamp", "timestamp"))
     assert set(zip(got.msg_offset, got.check, got.field)) == want
+
+
+def test_camera_location_variants(spark, odd):
+    from tidewatch.functions.text import fold_value
+
+    got = events.camera_location_variants(spark, odd).toPandas().set_index("camera_id")
+    raw = reference.read(odd, "camera_events")
+    raw = raw[raw.camera_id.fillna("") != ""]
+    want = {}
+    for cam, grp in raw.groupby("camera_id"):
+        texts = grp.location.dropna()
+        keys = {fold_value(v) for v in texts} - {None}
+        points = {(py_coord(a, 90), py_coord(b, 180)) for a, b in zip(grp.latitude, grp.longitude)}
+        points = {p for p in points if None not in p}
+        if texts.nunique() > 1 or len(keys) > 1 or len(points) > 1:
+            want[cam] = (texts.nunique(), len(keys), len(points))
+    assert set(got.index) == set(want)
+    for cam, counts in want.items():
+        assert tuple(got.loc[cam][["n_locations", "n_location_keys", "n_points"]]) == counts

@@ -118,13 +118,16 @@ def late_or_early(events: DataFrame, max_delay_seconds: float = 3600.0) -> DataF
 
 def camera_location_variants(events: DataFrame) -> DataFrame:
     """Cameras reporting more than one location text, key or coordinate pair."""
-    prepared = with_location_key(with_point(
-        events.where(F.col("camera_id").isNotNull() & (F.col("camera_id") != F.lit("")))))
-    pair = F.when(F.col("point").isNotNull(), F.struct("lat", "lon"))
-    result = prepared.groupBy("camera_id").agg(
+    cameras = events.where(F.col("camera_id").isNotNull() & (F.col("camera_id") != F.lit("")))
+    # Distinct (camera, place text) first, so the key is cleaned per spelling.
+    texts = with_location_key(cameras.select("camera_id", "location").distinct())
+    by_text = texts.groupBy("camera_id").agg(
         F.count_distinct(F.col("location")).alias("n_locations"),
-        F.count_distinct(F.col("location_key")).alias("n_location_keys"),
-        F.count_distinct(pair).alias("n_points"))
+        F.count_distinct(F.col("location_key")).alias("n_location_keys"))
+    located = with_point(cameras.select("camera_id", "latitude", "longitude"))
+    pair = F.when(F.col("point").isNotNull(), F.struct("lat", "lon"))
+    by_point = located.groupBy("camera_id").agg(F.count_distinct(pair).alias("n_points"))
+    result = by_text.join(by_point, on="camera_id", how="inner")
     return result.where((F.col("n_locations") > 1) | (F.col("n_location_keys") > 1) | (F.col("n_points") > 1))
 
 
