@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` under ``path``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace exactly the partitions present in ``df`` under ``path``.
+
+    The rebalance hint lets AQE group rows by partition value into
+    advisory-sized tasks (splitting a hot date, merging small ones), so each
+    output partition gets a few right-sized files instead of one per task.
+    """
+    (df.hint("rebalance", *partition_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
