@@ -96,3 +96,20 @@ def test_label_share_drift(spark, sf001):
         assert r.n == n[(r.week, r.label)]
         assert abs(r.week_share - r.n / week_total[r.week]) < 1e-12
         assert abs(r.overall_share - label_total[r.label] / len(cls)) < 1e-12
+
+
+def test_late_image_events_and_reject_summary(spark, sf001):
+    from tidewatch.plans import detection
+
+    ev = reference.read(sf001, "camera_events")
+    files = reference.read(sf001, "image_files")[["path", "modified"]]
+    joined = ev.merge(files, left_on="source_file", right_on="path")
+    want = set(joined[joined.modified > joined.ingest_ts].msg_offset)
+    got = detection.late_image_events(spark, sf001).toPandas()
+    assert set(got.msg_offset) == want
+    assert (got.lag_seconds > 0).all()
+    det = reference.detections(sf001)
+    rejects = det[det.route == "reject"].merge(ev[["msg_offset", "ingest_ts"]], on="msg_offset")
+    summary = detection.reject_summary(spark, sf001).toPandas()
+    assert summary.messages.sum() == len(rejects)
+    assert dict(summary.groupby("reason").messages.sum()) == dict(rejects.groupby("reason").size())

@@ -284,3 +284,28 @@ def detection_backfill(spark: SparkSession, tables_dir: str, first_date: str | d
     return (result.where(F.col("ingest_date").between(F.lit(str(first_date)).cast("date"),
                                                       F.lit(str(last_date)).cast("date")))
             .select("msg_offset", "ingest_date", "route", "label", "probability", "reason"))
+
+
+def late_image_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose image was written after the message reached the topic.
+
+    A live job checks existence when it processes a message, so these events
+    would have been dropped at arrival even though the file exists now; the
+    lag tells how long the upload trailed the event.
+    """
+    t = Tables(spark, tables_dir)
+    events = t.camera_events.select("msg_offset", "camera_id", "source_file", "ingest_ts")
+    files = t.image_files.select(F.col("path").alias("source_file"), "modified")
+    lag = (F.unix_micros("modified") - F.unix_micros("ingest_ts")) / F.lit(1_000_000.0)
+    return (events.join(files, on="source_file", how="inner")
+            .where(F.col("modified") > F.col("ingest_ts"))
+            .select("msg_offset", "camera_id", "source_file", "ingest_ts", "modified", lag.alias("lag_seconds")))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages per camera, ingest day and reason, for operators."""
+    from tidewatch.functions.timeparse import utc_date
+
+    rejects = _detection(spark, tables_dir).routed(["reject"])
+    return (rejects.groupBy("camera_id", utc_date(F.col("ingest_ts")).alias("ingest_date"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("source_file").alias("files")))
