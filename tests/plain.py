@@ -1,4 +1,4 @@
-"""Plain-Python reference computations used to check the Spark jobs."""
+"""Plain-Python computations of what the Spark jobs return, used to check them."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""The detection core against a plain-Python reference on the test tables."""
+"""The detection core against a plain-Python computation on the test tables."""
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-import reference
+import plain
 from tidewatch.functions.scores import confidence_percent
 from tidewatch.plans import detection, vectors
 
@@ -15,10 +15,10 @@ def _sorted(df: pd.DataFrame) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_detection_batch_matches_reference(spark, request, folder_fixture):
+def test_detection_batch_matches_plain_python(spark, request, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     got = _sorted(detection.detection_batch(spark, folder).toPandas())
-    want = _sorted(reference.detections(folder))
+    want = _sorted(plain.detections(folder))
     assert len(got) == len(want)
     assert got.msg_offset.tolist() == want.msg_offset.tolist()
     assert got.route.tolist() == want.route.tolist()
@@ -33,8 +33,8 @@ def test_detection_batch_matches_reference(spark, request, folder_fixture):
 def test_conservation_and_routes(spark, sf001):
     counts = detection.event_conservation(spark, sf001).collect()[0]
     assert counts.balanced
-    ref = reference.detections(sf001)
-    events = reference.read(sf001, "camera_events")
+    ref = plain.detections(sf001)
+    events = plain.read(sf001, "camera_events")
     assert counts.input == len(events)
     assert counts.dropped == len(events) - len(ref)
     assert counts.alerts == int((ref.route == "alert").sum())
@@ -48,14 +48,14 @@ def test_conservation_and_routes(spark, sf001):
 def test_existence_filter_partitions_all_messages(spark, odd):
     kept = detection.filter_existing_images(spark, odd).select("msg_offset")
     missing = detection.missing_image_events(spark, odd).select("msg_offset")
-    events = reference.read(odd, "camera_events")
+    events = plain.read(odd, "camera_events")
     both = kept.union(missing).toPandas().msg_offset
     assert sorted(both) == sorted(events.msg_offset)
 
 
 def test_captions_and_tracking_text(spark, sf001):
     captions = detection.alert_caption(spark, sf001).toPandas().set_index("msg_offset").caption
-    events = reference.read(sf001, "camera_events").set_index("msg_offset")
+    events = plain.read(sf001, "camera_events").set_index("msg_offset")
     for offset, caption in captions.head(50).items():
         ev = events.loc[offset]
         assert caption == ("This speedboat has been detected by the camera installed in "
@@ -69,8 +69,8 @@ def test_captions_and_tracking_text(spark, sf001):
 
 def test_photo_alert_carries_original_bytes(spark, sf001):
     alerts = detection.photo_alerts(spark, sf001).limit(20).toPandas()
-    files = reference.read(sf001, "image_files").set_index("path")
-    events = reference.read(sf001, "camera_events").set_index("msg_offset")
+    files = plain.read(sf001, "image_files").set_index("path")
+    events = plain.read(sf001, "camera_events").set_index("msg_offset")
     for row in alerts.itertuples():
         assert row.message_type == "PHOTO"
         assert row.photo_message["photo"]["name"] == "speedboat"
@@ -80,8 +80,8 @@ def test_photo_alert_carries_original_bytes(spark, sf001):
 
 def test_top_index_and_vector_rejects(spark, odd):
     top = vectors.top_class_index(spark, odd).toPandas().set_index("source_file")
-    outputs = reference.read(odd, "model_outputs").drop_duplicates("source_file").set_index("source_file")
-    n_labels = len(reference.labels(odd))
+    outputs = plain.read(odd, "model_outputs").drop_duplicates("source_file").set_index("source_file")
+    n_labels = len(plain.labels(odd))
     for path, scores in outputs.scores.items():
         arr = None if scores is None else np.asarray(scores, dtype=np.float32)
         usable = arr is not None and len(arr) > 0 and not np.isnan(arr).any()

@@ -1,4 +1,4 @@
-"""Event parsing, cleaning and copy handling against Python references."""
+"""Event parsing, cleaning and copy handling against plain Python."""
 
 import re
 import unicodedata
@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 
-import reference
+import plain
 from tidewatch.plans import events
 
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$")
@@ -39,7 +39,7 @@ def py_coord(text, limit):
 
 def test_event_time_parse(spark, odd):
     got = events.event_time_parse(spark, odd).toPandas().set_index("msg_offset")
-    raw = reference.read(odd, "camera_events").set_index("msg_offset")
+    raw = plain.read(odd, "camera_events").set_index("msg_offset")
     for offset, rec in raw.iterrows():
         want = py_event_ts(rec.timestamp)
         have = got.loc[offset].event_ts
@@ -52,7 +52,7 @@ def test_event_time_parse(spark, odd):
 
 def test_geo_point_parse(spark, odd):
     got = events.geo_point_parse(spark, odd).toPandas().set_index("msg_offset")
-    raw = reference.read(odd, "camera_events").set_index("msg_offset")
+    raw = plain.read(odd, "camera_events").set_index("msg_offset")
     for offset, rec in raw.iterrows():
         lat, lon = py_coord(rec.latitude, 90), py_coord(rec.longitude, 180)
         row = got.loc[offset]
@@ -63,7 +63,7 @@ def test_geo_point_parse(spark, odd):
 
 def test_text_normalization(spark, odd):
     got = events.event_text_normalization(spark, odd).toPandas().set_index("msg_offset")
-    raw = reference.read(odd, "camera_events").set_index("msg_offset")
+    raw = plain.read(odd, "camera_events").set_index("msg_offset")
 
     def clean(v):
         if v is None:
@@ -79,7 +79,7 @@ def test_text_normalization(spark, odd):
 
 
 def test_copies_and_dedup(spark, odd):
-    raw = reference.read(odd, "camera_events")
+    raw = plain.read(odd, "camera_events")
     key = ["msg_key", "camera_id", "location", "latitude", "longitude", "timestamp", "source_file"]
     filled = raw.assign(**{k: raw[k].fillna("<null>") for k in key})
     groups = filled.groupby(key, dropna=False).agg(first=("msg_offset", "min"), copies=("msg_offset", "size"))
@@ -93,7 +93,7 @@ def test_copies_and_dedup(spark, odd):
 
 def test_validation_reasons(spark, odd):
     got = events.event_validation(spark, odd).toPandas()
-    raw = reference.read(odd, "camera_events").set_index("msg_offset")
+    raw = plain.read(odd, "camera_events").set_index("msg_offset")
     want = set()
     for offset, rec in raw.iterrows():
         for f in ["camera_id", "location", "latitude", "longitude", "timestamp", "source_file"]:
@@ -112,7 +112,7 @@ def test_camera_location_variants(spark, odd):
     from tidewatch.functions.text import fold_value
 
     got = events.camera_location_variants(spark, odd).toPandas().set_index("camera_id")
-    raw = reference.read(odd, "camera_events")
+    raw = plain.read(odd, "camera_events")
     raw = raw[raw.camera_id.fillna("") != ""]
     want = {}
     for cam, grp in raw.groupby("camera_id"):

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 
-import reference
+import plain
 from tidewatch.plans import geo_groups
 from test_events import py_coord, py_event_ts
 
@@ -36,8 +36,8 @@ class UnionFind:
 
 
 def test_track_linking_matches_all_pairs(spark, sf001):
-    det = reference.detections(sf001)
-    ev = reference.read(sf001, "camera_events").merge(det[["msg_offset", "route"]], on="msg_offset")
+    det = plain.detections(sf001)
+    ev = plain.read(sf001, "camera_events").merge(det[["msg_offset", "route"]], on="msg_offset")
     rows = []
     for rec in ev[ev.route == "alert"].itertuples():
         ts, lat, lon = py_event_ts(rec.timestamp), py_coord(rec.latitude, 90), py_coord(rec.longitude, 180)
@@ -57,7 +57,7 @@ def test_track_linking_matches_all_pairs(spark, sf001):
 
 
 def test_proximity_groups_match_all_pairs(spark, odd):
-    ev = reference.read(odd, "camera_events")
+    ev = plain.read(odd, "camera_events")
     ev = ev[ev.camera_id.fillna("").ne("")]
     pts = [(c, py_coord(a, 90), py_coord(b, 180)) for c, a, b in zip(ev.camera_id, ev.latitude, ev.longitude)]
     df = pd.DataFrame([p for p in pts if p[1] is not None and p[2] is not None], columns=["cam", "lat", "lon"])

@@ -1,16 +1,16 @@
-"""More queries against pandas references."""
+"""More queries against pandas computations."""
 
 import numpy as np
 import pandas as pd
 
-import reference
+import plain
 from tidewatch.functions.text import fold_value
 from tidewatch.plans import dashboard, events, vectors
 from test_events import py_event_ts
 
 
 def _timed(folder):
-    ev = reference.read(folder, "camera_events")
+    ev = plain.read(folder, "camera_events")
     ev = ev[ev.camera_id.fillna("") != ""].copy()
     ev["event_ts"] = pd.to_datetime([py_event_ts(t) for t in ev.timestamp], utc=True)
     return ev[ev.event_ts.notna()]
@@ -45,8 +45,8 @@ def test_uptime_hours(spark, odd):
 
 
 def test_runner_up_margin(spark, odd):
-    names = reference.labels(odd)
-    outputs = reference.read(odd, "model_outputs").drop_duplicates("source_file")
+    names = plain.labels(odd)
+    outputs = plain.read(odd, "model_outputs").drop_duplicates("source_file")
     got = vectors.runner_up_margin(spark, odd).toPandas().set_index("source_file")
     count = 0
     for path, scores in zip(outputs.source_file, outputs.scores):
@@ -72,8 +72,8 @@ def test_stratified_sample_sizes_and_seed(spark, sf001):
     other = dashboard.stratified_alert_sample(spark, sf001, seed=8).toPandas()
     assert sorted(first.msg_offset) == sorted(again.msg_offset)
     assert sorted(first.msg_offset) != sorted(other.msg_offset)
-    det = reference.detections(sf001)
-    ev = reference.read(sf001, "camera_events").merge(det, on=["msg_offset", "camera_id"])
+    det = plain.detections(sf001)
+    ev = plain.read(sf001, "camera_events").merge(det, on=["msg_offset", "camera_id"])
     alerts = ev[ev.route == "alert"]
     sizes = pd.Series([fold_value(v) or "<null>" for v in alerts.location]).value_counts()
     got_sizes = first.location_key.fillna("<null>").value_counts()
@@ -81,8 +81,8 @@ def test_stratified_sample_sizes_and_seed(spark, sf001):
 
 
 def test_label_share_drift(spark, sf001):
-    det = reference.detections(sf001)
-    ev = reference.read(sf001, "camera_events").merge(det, on=["msg_offset", "camera_id"])
+    det = plain.detections(sf001)
+    ev = plain.read(sf001, "camera_events").merge(det, on=["msg_offset", "camera_id"])
     cls = ev[ev.route.isin(["alert", "track"])].copy()
     cls["ts"] = pd.to_datetime([py_event_ts(t) for t in cls.timestamp], utc=True)
     cls = cls[cls.ts.notna()]
@@ -101,14 +101,14 @@ def test_label_share_drift(spark, sf001):
 def test_late_image_events_and_reject_summary(spark, sf001):
     from tidewatch.plans import detection
 
-    ev = reference.read(sf001, "camera_events")
-    files = reference.read(sf001, "image_files")[["path", "modified"]]
+    ev = plain.read(sf001, "camera_events")
+    files = plain.read(sf001, "image_files")[["path", "modified"]]
     joined = ev.merge(files, left_on="source_file", right_on="path")
     want = set(joined[joined.modified > joined.ingest_ts].msg_offset)
     got = detection.late_image_events(spark, sf001).toPandas()
     assert set(got.msg_offset) == want
     assert (got.lag_seconds > 0).all()
-    det = reference.detections(sf001)
+    det = plain.detections(sf001)
     rejects = det[det.route == "reject"].merge(ev[["msg_offset", "ingest_ts"]], on="msg_offset")
     summary = detection.reject_summary(spark, sf001).toPandas()
     assert summary.messages.sum() == len(rejects)

@@ -4,7 +4,7 @@ import tempfile
 
 import pandas as pd
 
-import reference
+import plain
 from tidewatch.functions.text import fold_value
 from tidewatch.plans import detection
 from tidewatch.streaming import jobs
@@ -12,8 +12,8 @@ from test_events import py_event_ts
 
 
 def _alerts(folder):
-    det = reference.detections(folder)
-    ev = reference.read(folder, "camera_events").merge(det[["msg_offset", "route", "label"]], on="msg_offset")
+    det = plain.detections(folder)
+    ev = plain.read(folder, "camera_events").merge(det[["msg_offset", "route", "label"]], on="msg_offset")
     ev["event_ts"] = pd.to_datetime([py_event_ts(t) for t in ev.timestamp], utc=True)
     ev["key"] = [fold_value(v) for v in ev.location]
     return ev

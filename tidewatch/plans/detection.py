@@ -23,7 +23,7 @@ from tidewatch.sources.tables import Tables
 RESULT_COLUMNS = ["msg_offset", "camera_id", "route", "label", "probability", "reason"]
 
 
-# Reference SQL (DuckDB, tables as views by name) for the relational queries.
+# SQL stating the same results, run by the tests in DuckDB (tables as views by name).
 FILTER_EXISTING_IMAGES_SQL = """
 SELECT msg_offset, camera_id, location, latitude, longitude, timestamp, source_file
 FROM camera_events

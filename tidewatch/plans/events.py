@@ -12,7 +12,7 @@ from tidewatch.session import fresh_dir
 from tidewatch.sources.tables import Tables
 
 
-# Reference SQL (DuckDB, tables as views by name, TimeZone UTC).
+# SQL stating the same results, run by the tests in DuckDB (tables as views by name, UTC).
 EVENT_TOPIC_READ_SQL = """
 SELECT msg_offset, msg_key AS key, coalesce(camera_id, '') AS camera_id, coalesce(location, '') AS location,
        coalesce(latitude, '') AS latitude, coalesce(longitude, '') AS longitude,
