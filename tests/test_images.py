@@ -63,6 +63,7 @@ def test_decode_all_filters_and_modes(colour_type, channels):
 
 
 def test_truncated_empty_and_junk_are_not_images():
+    # Deliberately broken files, made up for the test.
     data = encode_png(np.zeros((4, 4, 3), dtype=np.uint8), 2)
     assert png.probe(data)[0]
     assert not png.probe(data[: len(data) // 2])[0]
