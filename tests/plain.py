@@ -29,6 +29,19 @@ def labels(folder: str, file_name: str = "labels-main.txt") -> list[str]:
 def detections(folder: str, watchlist=("speedboat",)) -> pd.DataFrame:
     """One row per kept message, as the detection job defines it."""
     events = read(folder, "camera_events")
+    verdict = verdicts(folder)
+    rows = []
+    for rec in events.itertuples(index=False):
+        if rec.source_file is None or rec.source_file not in verdict:
+            continue
+        reason, label, prob = verdict[rec.source_file]
+        route = "reject" if reason else ("alert" if label in watchlist else "track")
+        rows.append((rec.msg_offset, rec.camera_id, route, label, prob, reason))
+    return pd.DataFrame(rows, columns=["msg_offset", "camera_id", "route", "label", "probability", "reason"])
+
+
+def verdicts(folder: str) -> dict:
+    """path -> (reason, label, probability) for every stored file."""
     files = read(folder, "image_files")
     outputs = read(folder, "model_outputs").drop_duplicates("source_file").set_index("source_file")["scores"]
     names = labels(folder)
@@ -48,11 +61,4 @@ def detections(folder: str, watchlist=("speedboat",)) -> pd.DataFrame:
                 arr = np.asarray(v, dtype=np.float32)
                 idx = int(np.argmax(arr))
                 verdict[path] = (None, names[idx], np.float32(arr[idx]) * np.float32(100))
-    rows = []
-    for rec in events.itertuples(index=False):
-        if rec.source_file is None or rec.source_file not in verdict:
-            continue
-        reason, label, prob = verdict[rec.source_file]
-        route = "reject" if reason else ("alert" if label in watchlist else "track")
-        rows.append((rec.msg_offset, rec.camera_id, route, label, prob, reason))
-    return pd.DataFrame(rows, columns=["msg_offset", "camera_id", "route", "label", "probability", "reason"])
+    return verdict

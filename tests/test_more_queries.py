@@ -113,3 +113,35 @@ def test_late_image_events_and_reject_summary(spark, sf001):
     summary = detection.reject_summary(spark, sf001).toPandas()
     assert summary.messages.sum() == len(rejects)
     assert dict(summary.groupby("reason").messages.sum()) == dict(rejects.groupby("reason").size())
+
+
+def test_spool_end_to_end_uses_file_verdicts(spark, sf001):
+    from tidewatch.plans import spool
+
+    ingested = spool.spool_ingest(spark, sf001).toPandas()
+    verdict = plain.verdicts(sf001)
+    want = {}
+    for r in ingested.itertuples():
+        if r.source_file in verdict:
+            reason, label, _ = verdict[r.source_file]
+            route = "reject" if reason else ("alert" if label == "speedboat" else "track")
+            want[(r.file_name, r.line_no)] = (route, label, reason)
+    got = spool.spool_detection_end_to_end(spark, sf001).toPandas()
+    assert {(r.file_name, r.line_no): (r.route, r.label, r.reason) for r in got.itertuples()} == want
+
+
+def test_tracking_index_validity(spark, odd):
+    from test_events import py_coord
+    from tidewatch.plans import index
+
+    det = plain.detections(odd)
+    ev = plain.read(odd, "camera_events").merge(det[det.route == "track"][["msg_offset"]], on="msg_offset")
+    got = index.tracking_index_build(spark, odd).toPandas().set_index("msg_offset")
+    assert len(got) == len(ev)
+    for rec in ev.itertuples():
+        ok = (py_coord(rec.latitude, 90) is not None and py_coord(rec.longitude, 180) is not None
+              and py_event_ts(rec.timestamp) is not None)
+        row = got.loc[rec.msg_offset]
+        assert bool(row.valid) == ok
+        assert (row.event_date is None or pd.isna(row.event_date)) == (not ok)
+        assert row.locationname == (rec.location or "")
