@@ -51,17 +51,15 @@ def points_within(points: DataFrame, id_col: str, distance_km: float) -> DataFra
     return pairs.where(distance <= F.lit(distance_km)).select("a", "b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(id, component): component is the smallest id reachable from id.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
     Each round every node takes the smallest label among itself and its
     neighbours, then jumps to its label's label. Rounds stop when no label
-    changes. Each round's labels are persisted (the convergence check
-    materialises them) and every ``checkpoint_every`` rounds written to the
-    reliable checkpoint folder, so lineage stays short and a lost executor
-    recomputes at most a few rounds.
+    changes. Each round's labels are written to the reliable checkpoint
+    folder, so plans and lineage stay one round long and a lost executor
+    recomputes at most one round.
     """
     from tidewatch.session import ensure_checkpoint_dir
 
@@ -70,7 +68,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offered = (both.join(labels.withColumnRenamed("id", "src"), on="src", how="inner")
                    .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
         lowered = (labels.join(offered, on="id", how="left")
@@ -78,10 +76,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         parent = lowered.select(F.col("id").alias("label"), F.col("label").alias("grand"))
         jumped = (lowered.join(parent, on="label", how="left")
                   .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint() if round_no % checkpoint_every == 0 else jumped.persist()
+        # Each round's plan refers to the previous labels twice, so the plan
+        # would double every round without a cut: checkpoint every round.
+        jumped = jumped.checkpoint()
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), on="id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
