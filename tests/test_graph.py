@@ -72,3 +72,20 @@ def test_proximity_groups_match_all_pairs(spark, odd):
     got = geo_groups.camera_proximity_groups(spark, odd).toPandas()
     assert dict(zip(got.camera_id, got.group_id)) == {c[0]: uf.find(c[0]) for c in cams}
     assert np.all(got.group_size >= 1)
+
+
+def test_components_on_a_long_path_and_islands(spark):
+    from pyspark.sql import functions as F
+
+    from tidewatch.operators import graph
+
+    nodes = spark.range(0, 2100).select(F.col("id"))
+    # A 2000-node path in shuffled id order, plus 100 isolated nodes.
+    order = spark.range(0, 2000).select(F.col("id"), ((F.col("id") * 7919) % 2000).alias("pos"))
+    a = order.select(F.col("pos").alias("p"), F.col("id").alias("src"))
+    b = order.select((F.col("pos") - 1).alias("p"), F.col("id").alias("dst"))
+    edges = a.join(b, on="p").select("src", "dst")
+    labels = graph.connected_components(nodes, edges).toPandas()
+    comp = dict(zip(labels.id, labels.component))
+    assert {comp[i] for i in range(2000)} == {0}
+    assert all(comp[i] == i for i in range(2000, 2100))

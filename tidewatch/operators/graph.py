@@ -4,8 +4,8 @@ connected components.
 No step emits all pairs of a group. Spatial candidates come from a grid of
 cells on the unit sphere whose side is the link distance, so only points in
 neighbouring cells are compared; chains in time collapse into runs with
-windowed lags; components are found by iterative minimum-label propagation
-with pointer jumping, with lineage cut by a reliable checkpoint each round.
+windowed lags; components come from alternating large-star / small-star
+rounds, each round's edges written to the shared work folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -51,40 +51,69 @@ def points_within(points: DataFrame, id_col: str, distance_km: float) -> DataFra
     return pairs.where(distance <= F.lit(distance_km)).select("a", "b")
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Each edge once as (a, b) with a < b; self-loops dropped."""
+    return (edges.where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _neighbours(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every strictly larger neighbour of u to the least of u's
+    neighbourhood (u included)."""
+    nb = _neighbours(edges)
+    least = nb.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return _undirected(nb.where(F.col("v") > F.col("u")).join(least, on="u")
+                       .select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link u and its smaller neighbours to the least of them."""
+    smaller = _neighbours(edges).where(F.col("v") < F.col("u"))
+    least = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = smaller.join(least, on="u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    centres = least.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return _undirected(spokes.unionByName(centres))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(id, component): component is the smallest id reachable from id.
+    """(id, component): component is the smallest id in id's component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label. Rounds stop when no label
-    changes. Each round's labels are written to the reliable checkpoint
-    folder, so plans and lineage stay one round long and a lost executor
-    recomputes at most one round.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014)
+    turn every component into a star around its smallest node in
+    O(log^2 n) rounds, each a few grouped joins over the edge list; no
+    round gathers a component in one task. Each round's edges are written
+    to a table in the shared work folder and read back, so plans and
+    lineage stay one round long and a lost executor repeats one round.
     """
-    from tidewatch.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.withColumnRenamed("id", "src"), on="src", how="inner")
-                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
-        lowered = (labels.join(offered, on="id", how="left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        parent = lowered.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (lowered.join(parent, on="label", how="left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        # Each round's plan refers to the previous labels twice, so the plan
-        # would double every round without a cut: checkpoint every round.
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), on="id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+    from tidewatch.session import fresh_dir
+
+    spark = nodes.sparkSession
+    root = fresh_dir(spark, "components")
+    current = _undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    current.write.parquet(f"{root}/round-0000")
+    current = spark.read.parquet(f"{root}/round-0000")
+    for round_no in range(1, max_rounds + 1):
+        stepped = _small_star(_large_star(current))
+        path = f"{root}/round-{round_no:04d}"
+        stepped.write.parquet(path)
+        stepped = spark.read.parquet(path)
+        changed = (stepped.exceptAll(current).limit(1).count()
+                   + current.exceptAll(stepped).limit(1).count())
+        current = stepped
         if changed == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    # Converged edges form stars: each node next to its component's least id.
+    centre = (_neighbours(current).groupBy("u").agg(F.min("v").alias("m"))
+              .select(F.col("u").alias("id"), F.least("u", "m").alias("component")))
+    ids = nodes.select("id").distinct()
+    return (ids.join(centre, on="id", how="left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def run_starts(df: DataFrame, key: str, ts: str, gap_micros: int, bucket_micros: int) -> DataFrame:
