@@ -74,6 +74,59 @@ FROM parsed
 """
 
 
+_PARSED_TIMES_CTE = """
+parsed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(timestamp,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+              THEN TRY_CAST(CASE WHEN regexp_matches(timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN timestamp
+                                 ELSE timestamp || 'Z' END AS TIMESTAMPTZ) END AS event_ts
+  FROM camera_events)
+"""
+
+LATE_EVENT_REPORT_SQL = "WITH " + _PARSED_TIMES_CTE + """
+SELECT msg_offset, camera_id, event_ts, ingest_ts, delay_seconds,
+       CASE WHEN delay_seconds > 3600 THEN 'late' ELSE 'early' END AS kind
+FROM (SELECT *, (epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6 AS delay_seconds FROM parsed)
+WHERE event_ts IS NOT NULL AND (delay_seconds > 3600 OR delay_seconds < 0)
+"""
+
+CAMERA_UPTIME_HOURS_SQL = "WITH " + _PARSED_TIMES_CTE + """
+SELECT camera_id, CAST(timezone('UTC', event_ts) AS DATE) AS day,
+       CAST(count(DISTINCT hour(timezone('UTC', event_ts))) AS INTEGER) AS active_hours,
+       count(*) AS messages
+FROM parsed
+WHERE camera_id IS NOT NULL AND camera_id <> '' AND event_ts IS NOT NULL
+GROUP BY camera_id, CAST(timezone('UTC', event_ts) AS DATE)
+"""
+
+_PLAIN_DECIMAL = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
+
+EVENT_VALIDATION_SQL = "WITH " + _PARSED_TIMES_CTE + """,
+checks AS (
+  SELECT msg_offset, 'missing_field' AS "check", f.field, f.value
+  FROM parsed, (VALUES ('camera_id'), ('location'), ('latitude'), ('longitude'), ('timestamp'),
+                       ('source_file')) t(name),
+       LATERAL (SELECT t.name AS field,
+                       CASE t.name WHEN 'camera_id' THEN camera_id WHEN 'location' THEN location
+                                   WHEN 'latitude' THEN latitude WHEN 'longitude' THEN longitude
+                                   WHEN 'timestamp' THEN timestamp ELSE source_file END AS value) f
+  WHERE f.value IS NULL OR f.value = ''
+  UNION ALL
+  SELECT msg_offset, 'bad_latitude', 'latitude', latitude FROM parsed
+  WHERE latitude <> '' AND NOT coalesce(regexp_full_match(trim(latitude), """ + _PLAIN_DECIMAL + """)
+                                        AND abs(TRY_CAST(trim(latitude) AS DOUBLE)) <= 90, false)
+  UNION ALL
+  SELECT msg_offset, 'bad_longitude', 'longitude', longitude FROM parsed
+  WHERE longitude <> '' AND NOT coalesce(regexp_full_match(trim(longitude), """ + _PLAIN_DECIMAL + """)
+                                         AND abs(TRY_CAST(trim(longitude) AS DOUBLE)) <= 180, false)
+  UNION ALL
+  SELECT msg_offset, 'bad_timestamp', 'timestamp', timestamp FROM parsed
+  WHERE timestamp <> '' AND event_ts IS NULL)
+SELECT msg_offset, "check", field, value FROM checks
+"""
+
+
 def event_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed messages with the six fields as text and null made ''.
 

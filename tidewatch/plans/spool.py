@@ -13,6 +13,28 @@ from tidewatch.sources import spool as SP
 from tidewatch.sources.tables import Tables
 
 
+# SQL stating the same result, run by the tests in DuckDB (tables as views by name).
+SPOOL_FILE_DISPOSITION_SQL = """
+WITH f AS (
+  SELECT file_name, ends_with(file_name, '.csv') AS is_csv,
+         CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS body
+  FROM spool_files),
+parts AS (SELECT file_name, is_csv, string_split(body, chr(10)) AS arr FROM f),
+lines AS (SELECT file_name, is_csv,
+                 CASE WHEN arr[-1] = '' THEN arr[1:len(arr) - 1] ELSE arr END AS arr FROM parts),
+judged AS (
+  SELECT file_name, is_csv,
+         CASE WHEN is_csv THEN len(arr[2:]) ELSE 0 END AS n_rows,
+         CASE WHEN is_csv THEN len(list_filter(arr[2:], lambda l:
+              len(regexp_extract_all(regexp_replace(l, chr(13) || '$', ''),
+                                     '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) <> 6)) ELSE 0 END AS n_bad
+  FROM lines)
+SELECT file_name, CAST(n_rows AS BIGINT) AS rows, CAST(n_bad AS BIGINT) AS bad_rows,
+       CASE WHEN NOT is_csv THEN 'skipped' WHEN n_bad > 0 THEN 'error' ELSE 'finished' END AS status
+FROM judged
+"""
+
+
 def archive_files(spool: DataFrame, judged: DataFrame, out: str) -> None:
     """Copy finished files to ``finished/`` and error files to ``error/``.
 
