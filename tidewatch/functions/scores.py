@@ -19,6 +19,7 @@ def hundred() -> Column:
 
 
 def has_nan(scores: Column) -> Column:
+    """True when any score is NaN."""
     return F.exists(scores, lambda x: F.isnan(x))
 
 

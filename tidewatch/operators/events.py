@@ -31,6 +31,7 @@ def with_point(events: DataFrame) -> DataFrame:
 
 
 def with_location_key(events: DataFrame) -> DataFrame:
+    """Add the cleaned, lower-cased place key of ``location``."""
     return events.withColumn("location_key", text.location_key(F.col("location")))
 
 
@@ -43,6 +44,7 @@ def topic_view(events: DataFrame) -> DataFrame:
 
 
 def normalized_text(events: DataFrame) -> DataFrame:
+    """Cleaned copies of camera, place and path text, with the place key."""
     return events.select(
         "msg_offset",
         text.clean_text(F.col("camera_id")).alias("camera_id"),
@@ -52,10 +54,12 @@ def normalized_text(events: DataFrame) -> DataFrame:
 
 
 def geo_points(events: DataFrame) -> DataFrame:
+    """(msg_offset, lat, lon, point) per message."""
     return with_point(events).select("msg_offset", "lat", "lon", "point")
 
 
 def event_times(events: DataFrame) -> DataFrame:
+    """(msg_offset, event_ts, delay_seconds) per message."""
     return with_event_time(events).select("msg_offset", "event_ts", "delay_seconds")
 
 
@@ -95,6 +99,7 @@ def copy_groups(events: DataFrame) -> DataFrame:
 
 
 def redelivered(events: DataFrame) -> DataFrame:
+    """Groups of two or more copies of one message."""
     return (copy_groups(events).where(F.col("copies") >= 2)
             .select("first_offset", "copies", "first_ingest", "last_ingest"))
 
@@ -109,6 +114,7 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def late_or_early(events: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
+    """Messages with a readable capture time that arrived too late or before capture."""
     timed = with_event_time(events).where(F.col("event_ts").isNotNull())
     kind = (F.when(F.col("delay_seconds") > F.lit(max_delay_seconds), F.lit("late"))
             .when(F.col("delay_seconds") < F.lit(0.0), F.lit("early")))

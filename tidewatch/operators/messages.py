@@ -79,6 +79,7 @@ def audit_message(source_file: Column, label: Column, probability: Column) -> Co
 
 
 def prediction_audit(classified: DataFrame) -> DataFrame:
+    """(msg_offset, source_file, message) audit lines for classified rows."""
     return classified.select(
         "msg_offset", "source_file",
         audit_message(F.col("source_file"), F.col("label"), F.col("probability")).alias("message"))

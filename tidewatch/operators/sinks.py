@@ -35,6 +35,7 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a written table, optionally with a declared schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -42,6 +43,7 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the session's file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -92,6 +92,7 @@ def route_detections(spark: SparkSession, tables_dir: str,
 
 
 def alert_caption(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The caption text of each alert."""
     d = _detection(spark, tables_dir)
     alerts = d.routed(["alert"])
     return alerts.select("msg_offset", messages.alert_caption(
@@ -106,6 +107,7 @@ def photo_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracking_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat tracking documents for tracked messages."""
     d = _detection(spark, tables_dir)
     return messages.tracking_documents(d.routed(["track"]))
 
@@ -133,6 +135,7 @@ def prediction_audit(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 
 def low_confidence_detections(spark: SparkSession, tables_dir: str, threshold: float = 20.0) -> DataFrame:
+    """Classified messages below ``threshold`` percent, routing unchanged."""
     d = _detection(spark, tables_dir)
     return (d.routed(["alert", "track"])
             .where(F.col("probability") < F.lit(threshold).cast("float"))

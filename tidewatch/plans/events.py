@@ -141,22 +141,27 @@ def event_topic_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_text_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned event text for grouping (trimmed, collapsed, NFC) with the place key."""
     return E.normalized_text(Tables(spark, tables_dir).camera_events)
 
 
 def geo_point_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed coordinates and point per message, null when unparsable or out of range."""
     return E.geo_points(Tables(spark, tables_dir).camera_events)
 
 
 def event_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capture time as a UTC instant and the arrival delay per message."""
     return E.event_times(Tables(spark, tables_dir).camera_events)
 
 
 def event_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per failed check of a message, with the raw value."""
     return E.validation_failures(Tables(spark, tables_dir).camera_events)
 
 
 def redelivered_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages delivered more than once, grouped by their copy key."""
     return E.redelivered(Tables(spark, tables_dir).camera_events)
 
 
@@ -168,14 +173,17 @@ def dedup_events(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 def late_event_report(spark: SparkSession, tables_dir: str, max_delay_seconds: float = 3600.0) -> DataFrame:
+    """Messages that arrived more than ``max_delay_seconds`` after capture, or before it."""
     return E.late_or_early(Tables(spark, tables_dir).camera_events, max_delay_seconds)
 
 
 def camera_location_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cameras reporting several place texts, keys or coordinate pairs."""
     return E.camera_location_variants(Tables(spark, tables_dir).camera_events)
 
 
 def location_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place keys with several raw spellings, and the most used one."""
     return E.location_name_variants(Tables(spark, tables_dir).camera_events)
 
 

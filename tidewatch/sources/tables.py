@@ -16,10 +16,12 @@ TABLE_NAMES = ("camera_events", "image_files", "model_outputs", "spool_files", "
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in a table folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of a table folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
