@@ -61,3 +61,14 @@ DETECTION = T.StructType([
     T.StructField("probability", T.FloatType(), True),
     T.StructField("reason", T.StringType(), True),
 ])
+
+# A classified message as the detection stream stages it per batch: the
+# message plus its file's verdict and route.
+CLASSIFIED_MESSAGE = T.StructType([
+    *TOPIC_MESSAGE.fields,
+    T.StructField("stored", T.BooleanType(), True),
+    T.StructField("reason", T.StringType(), True),
+    T.StructField("label", T.StringType(), True),
+    T.StructField("probability", T.FloatType(), True),
+    T.StructField("route", T.StringType(), True),
+])
