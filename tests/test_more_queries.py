@@ -145,3 +145,48 @@ def test_tracking_index_validity(spark, odd):
         assert bool(row.valid) == ok
         assert (row.event_date is None or pd.isna(row.event_date)) == (not ok)
         assert row.locationname == (rec.location or "")
+
+
+def test_near_miss_quarantine_and_size_profile(spark, sf001, odd):
+    from tidewatch.functions import png
+    from tidewatch.plans import store
+    from tidewatch.streaming import jobs
+
+    # near misses: tracked messages whose runner-up is the watchlist label within 5 points
+    names = plain.labels(sf001)
+    outputs = plain.read(sf001, "model_outputs").drop_duplicates("source_file").set_index("source_file").scores
+    det = plain.detections(sf001)
+    ev = plain.read(sf001, "camera_events").merge(det[det.route == "track"], on=["msg_offset", "camera_id"])
+    want = set()
+    for rec in ev.itertuples():
+        arr = np.asarray(outputs[rec.source_file], dtype=np.float32)
+        top = int(np.argmax(arr))
+        rest = arr.copy()
+        rest[top] = -np.inf
+        second = int(np.argmax(rest))
+        if names[second] == "speedboat" and (arr[top] - arr[second]) * np.float32(100) <= np.float32(5):
+            want.add(rec.msg_offset)
+    assert set(vectors.near_miss_watchlist(spark, sf001).toPandas().msg_offset) == want
+
+    # quarantine: unreadable capture time, or more than two hours late
+    raw = plain.read(odd, "camera_events")
+    expected = {}
+    for rec in raw.itertuples():
+        ts = py_event_ts(rec.timestamp)
+        if ts is None:
+            expected[rec.msg_offset] = "bad_timestamp"
+        elif (rec.ingest_ts - pd.Timestamp(ts)).total_seconds() > 7200:
+            expected[rec.msg_offset] = "late"
+    got = jobs.late_event_quarantine(spark, odd).toPandas()
+    assert dict(zip(got.msg_offset, got.reason)) == expected
+
+    # size profile: decodable files by stored width, height and mode
+    files = plain.read(odd, "image_files")
+    counts = {}
+    for length, content in zip(files.length, files.content):
+        ok, width, height, mode = png.probe(content)
+        if ok and length > 0:
+            n, total = counts.get((width, height, mode), (0, 0))
+            counts[(width, height, mode)] = (n + 1, total + int(length))
+    prof = store.image_size_profile(spark, odd).toPandas()
+    assert {(r.width, r.height, r.mode): (r.n_files, r.total_bytes) for r in prof.itertuples()} == counts
