@@ -29,3 +29,9 @@ def test_top_index_and_confidence_match_numpy(spark, batch):
             rest = arr.copy()
             rest[row.top] = -np.inf
             assert row.second == int(np.argmax(rest))
+
+
+def test_confidence_band_edges(spark):
+    df = spark.createDataFrame([(0.0,), (9.999,), (10.0,), (55.5,), (99.99,), (100.0,)], "p float")
+    bands = [r.b for r in df.select(S.confidence_band(F.col("p")).alias("b")).collect()]
+    assert bands == [0, 0, 1, 5, 9, 9]

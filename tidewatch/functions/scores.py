@@ -55,3 +55,8 @@ def runner_up_index(scores: Column, top_idx: Column) -> Column:
 def score_at(scores: Column, idx: Column) -> Column:
     """The score at a 0-based position."""
     return F.element_at(scores, idx + 1)
+
+
+def confidence_band(probability: Column) -> Column:
+    """Ten-point band 0..9 of a percentage; 100 falls in band 9."""
+    return F.least(F.floor(probability / F.lit(10.0)), F.lit(9)).cast("int")
