@@ -32,6 +32,9 @@ PERCENT = 80
 BANDS, ROWS = 30, 5
 PLACES = BANDS * ROWS
 
+#: Members of a band up to which they are compared pair by pair, and sets in a block beyond.
+BLOCK = 32
+
 _ROUND_SEEDS = seeds(2 * PLACES, start=1000)
 _LAST = np.uint64(2**64 - 1)
 
@@ -121,14 +124,53 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(ones, "a").join(others, "b").select("a", "b", "one", "other").mapInArrow(run, "a bigint, b bigint")
 
 
+def _confirmed_in_blocks(apart: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members standing apart and others in the same large band.
+
+    Both sides are dealt into blocks of about BLOCK sets, and a task compares two
+    blocks with one matrix product, so only links become rows.
+    """
+    def blocks(members: DataFrame, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("part")
+        return (members.select("key", "id", part).join(sets, "id").groupBy("key", "part")
+                .agg(F.collect_list(F.struct("id", "shingles")).alias(name)).drop("part"))
+
+    def counted(block: pa.StructScalar) -> tuple[np.ndarray, list[np.ndarray]]:
+        values = block.values
+        return values.field("id").to_numpy(), [np.frombuffer(s.as_buffer(), np.uint64) for s in values.field("shingles")]
+
+    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            for one, other in zip(table["one"], table["other"]):
+                (ids, left), (other_ids, right) = counted(one), counted(other)
+                sizes = [np.array([len(s) for s in side]) for side in (left, right)]
+                every = np.intersect1d(np.concatenate(left), np.concatenate(right))
+                has = []
+                for side, n in zip((left, right), sizes):
+                    flat = np.concatenate(side)
+                    at = np.minimum(np.searchsorted(every, flat), max(len(every) - 1, 0))
+                    there = every[at] == flat if len(every) else np.zeros(len(flat), bool)
+                    grid = np.zeros((len(side), len(every)), np.float32)
+                    grid[np.repeat(np.arange(len(side)), n)[there], at[there]] = 1
+                    has.append(grid)
+                shared = (has[0] @ has[1].T).astype(np.int64)
+                union = sizes[0][:, None] + sizes[1][None, :] - shared
+                x, y = np.nonzero((100 * shared >= percent * union) & (ids[:, None] != other_ids[None, :]))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[x]), pa.array(other_ids[y])], ["a", "b"])
+
+    return (blocks(apart, "one").join(blocks(others, "other"), "key").select("one", "other")
+            .mapInArrow(run, "a bigint, b bigint").distinct())
+
+
 def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between distinct sets that connect every group of near copies.
 
-    ``nodes`` has id and bands. Comparing all members of a large band would take
-    the square of its size. So each member is first compared with one centre, the
-    document that shares most bands with others; in a group of copies that
-    is one close to the original. After that only documents that stand apart from
-    the main group of a band are compared with the rest of it.
+    ``nodes`` has id and bands. Comparing all members of a large band pair by pair
+    would make as many rows as the square of its size. So each member is first
+    compared with one centre, the document that shares most bands with others; in
+    a group of copies that is one close to the original. A member that this leaves
+    outside the main group of a band is compared with one member of that group,
+    and only those still outside after that with all members of the band.
     """
     keyed = nodes.select("id", F.explode("bands").alias("key"))
     shared_keys = staged(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
@@ -143,20 +185,35 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
                .select(F.col("id").alias("a"), (-F.col("head.minus")).alias("b")).where("a != b"))
     to_centre = staged(_confirmed(nearest, sets, percent), "links-to-centre")
 
-    onward = to_centre.select(F.col("a").alias("b"), F.col("b").alias("next"))
-    group = staged(to_centre.join(onward, "b", "left").select(
-        F.col("a").alias("id"), F.coalesce("next", "b").alias("group")), "first-groups")
-    grouped = staged(members.select("key", "id").join(group, "id", "left")
-                     .select("key", "id", F.coalesce("group", "id").alias("group")), "grouped-members")
-    mixed_keys = staged(
-        grouped.groupBy("key", "group").agg(F.count("*").alias("n"))
-        .groupBy("key").agg(F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1").select("key", F.col("main.group").alias("main")), "mixed-bands")
-    open_members = staged(grouped.join(mixed_keys, "key"), "open-members")
-    apart = open_members.where("group != main").select("key", F.col("id").alias("x"), F.col("group").alias("x_group"))
-    rest = (apart.join(open_members.select("key", "id", "group"), "key").where("x_group != group")
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-    return to_centre.unionByName(_confirmed(rest, sets, percent))
+    mixed = _mixed_bands(members, to_centre.select(F.col("a").alias("id"), F.col("b").alias("group")))
+    some = mixed.where("group = main").groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("b"))
+    to_some = mixed.where("group != main").select("key", F.col("id").alias("a")).join(some, "key").select("a", "b")
+    links = to_centre.unionByName(staged(_confirmed(to_some.distinct(), sets, percent), "links-to-some"))
+
+    mixed = _mixed_bands(members, connected_components(
+        members.select("id"), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        .withColumnRenamed("component", "group"))
+    apart = mixed.where("group != main")
+    few = apart.where(F.col("n") <= BLOCK).select("key", F.col("id").alias("x"), F.col("group").alias("x_group"))
+    pairs = (few.join(mixed, "key").where("x_group != group")
+             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
+    large = F.col("n") > BLOCK
+    return (links.unionByName(_confirmed(pairs, sets, percent))
+            .unionByName(_confirmed_in_blocks(apart.where(large), mixed.where(large), sets, percent)))
+
+
+def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (key, id, n, group, main) of the bands with several groups; ``main`` is the largest group there.
+
+    A member that ``groups`` (id, group) doesn't name is a group of its own.
+    """
+    grouped = staged(members.join(groups, "id", "left")
+                     .select("key", "id", "n", F.coalesce("group", "id").alias("group")), "grouped-members")
+    largest = staged(
+        grouped.groupBy("key", "group").agg(F.count("*").alias("size"))
+        .groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
+        .where("groups > 1").select("key", F.col("largest.group").alias("main")), "mixed-bands")
+    return staged(grouped.join(largest, "key"), "mixed-members")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

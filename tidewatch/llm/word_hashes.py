@@ -66,15 +66,23 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, bounds)
 
 
-def hashed_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, start and end byte of every word, and each text's first word number."""
+def hashed_words(data: np.ndarray, bounds: np.ndarray,
+                 beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end byte of every word, and each text's first word number.
+
+    With ``beginnings``, the hashes are a matrix: next to the whole word's stands that of its first
+    bytes, for each number of bytes given.
+    """
     starts, ends, first = word_spans(data, bounds)
     if not len(starts):
-        return np.zeros(0, np.uint64), starts, ends, first
+        return np.zeros((0, 1 + len(beginnings)) if beginnings else 0, np.uint64), starts, ends, first
     lengths = ends - starts
     before = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(before, lengths)
-    letters = data[~_SPACE[data]]
     odd = seeds(int(lengths.max())) | np.uint64(1)
-    sums = np.add.reduceat(_LOWER[letters] * odd[place], before)
-    return mixed(sums + lengths.astype(np.uint64)), starts, ends, first
+    values = _LOWER[data[~_SPACE[data]]] * odd[place]
+    whole = mixed(np.add.reduceat(values, before) + lengths.astype(np.uint64))
+    if not beginnings:
+        return whole, starts, ends, first
+    parts = [mixed(np.add.reduceat(np.where(place < n, values, 0), before) + np.uint64(n << 32)) for n in beginnings]
+    return np.stack([whole, *parts], axis=1), starts, ends, first
