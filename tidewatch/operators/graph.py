@@ -80,7 +80,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _undirected(spokes.unionByName(centres))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Count and checksum of a set of edges, equal when a round changed nothing."""
+    hashed = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(hashed), F.bit_xor(F.xxhash64(hashed))).first())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): component is the smallest id in id's component.
 
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
@@ -98,15 +104,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     current = _undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
     current.write.parquet(f"{root}/round-0000")
     current = spark.read.parquet(f"{root}/round-0000")
-    for round_no in range(1, max_rounds + 1):
-        stepped = _small_star(_large_star(current))
+    seen = _fingerprint(current)
+    for round_no in itertools.count(1):
         path = f"{root}/round-{round_no:04d}"
-        stepped.write.parquet(path)
-        stepped = spark.read.parquet(path)
-        changed = (stepped.exceptAll(current).limit(1).count()
-                   + current.exceptAll(stepped).limit(1).count())
-        current = stepped
-        if changed == 0:
+        _small_star(_large_star(current)).write.parquet(path)
+        current = spark.read.schema(current.schema).parquet(path)
+        before, seen = seen, _fingerprint(current)
+        if seen == before:
             break
     # Converged edges form stars: each node next to its component's least id.
     centre = (_neighbours(current).groupBy("u").agg(F.min("v").alias("m"))
