@@ -26,6 +26,11 @@ LENGTH = 100
 GRAM = 32
 GRAMS = LENGTH - GRAM + 1
 
+#: Names with more different stretches than this are compared as rows, which Spark aggregates before
+#: it shuffles; the others in groups of about GROUP stretches, which takes far less room.
+COMMON = 1000
+GROUP = 20_000
+
 _BYTES = seeds(256, start=5000)
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -109,6 +114,42 @@ def _windows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "name bigint, window bigint, doc_id bigint, start int")
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    """The text of the listed stretches of each document: name, doc_id, start, size and bytes."""
+    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            for row in range(len(table)):
+                listed, text = table["listed"][row].values, table["text"][row].as_buffer().to_pybytes()
+                start, size = (listed.field(c) for c in ("start", "size"))
+                pieces = [text[a: a + n + LENGTH - 1] for a, n in zip(start.to_pylist(), size.to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [listed.field("name"), table["doc_id"].take(pa.array(np.full(len(pieces), row))), start, size,
+                     pa.array(pieces, pa.binary())], ["name", "doc_id", "start", "size", "piece"])
+
+    return docs.mapInArrow(run, "name bigint, doc_id bigint, start int, size int, piece binary")
+
+
+def _later_windows(table: pa.Table) -> pa.Table:
+    """The windows of a group of pieces that stand earlier in another piece of the same name."""
+    name, doc, start, size = (table[c].to_numpy() for c in ("name", "doc_id", "start", "size"))
+    _, windows = hashes(np.frombuffer(b"".join(table["piece"].to_pylist()), np.uint8))
+    within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    lengths = size + LENGTH - 1
+    windows = windows[np.repeat(np.cumsum(lengths) - lengths, size) + within]
+    doc, at = np.repeat(doc, size), np.repeat(start, size) + within
+    key = mixed(windows ^ mixed(np.repeat(name, size).view(np.uint64)))
+    order = np.lexsort((at, doc, key))
+    again = order[1:][key[order[1:]] == key[order[:-1]]]
+    return pa.table({"doc_id": doc[again], "start": at[again].astype(np.int32)})
+
+
+def _listed(docs: DataFrame, first: DataFrame) -> DataFrame:
+    """The documents that hold some of the stretches, with a list of them."""
+    listed = (first.select("first.doc_id", F.struct("name", "first.start", "size").alias("one"))
+              .groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list("one").alias("listed")))
+    return docs.join(listed, F.col("doc_id") == F.col("__id")).select("doc_id", "text", "listed")
+
+
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """doc_id, start and size of runs of windows that also stand in an earlier document."""
     every = _all_stretches(docs)
@@ -119,14 +160,18 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     first = staged(found.groupBy("name", "digest").agg(F.min(place).alias("first"), F.first("size").alias("size")), "first-stretches")
     copies = found.join(first.drop("size"), ["name", "digest"]).where(place != F.col("first")).select("doc_id", "start", "size")
 
-    several = staged(first.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name"), "varied-names")
-    listed = (first.join(several, "name").select("first.doc_id", F.struct("name", "first.start", "size").alias("one"))
-              .groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list("one").alias("listed")))
-    windows = staged(_windows(docs.join(listed, F.col("doc_id") == F.col("__id")).select("doc_id", "text", "listed")), "windows")
+    several = first.groupBy("name").agg(F.count("*").alias("n")).where("n > 1")
+    varied = staged(first.join(several, "name"), "varied-stretches")
+    rare, common = varied.where(F.col("n") <= COMMON), varied.where(F.col("n") > COMMON)
+    groups = rare.count() // GROUP + 1
+    later = (_pieces(_listed(docs, rare)).groupBy(F.pmod(F.xxhash64("name"), F.lit(groups)))
+             .applyInArrow(_later_windows, "doc_id bigint, start int"))
+
+    windows = staged(_windows(_listed(docs, common)), "common-windows")
     earliest = staged(windows.groupBy("name", "window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                       .where("n > 1").drop("n"), "first-windows")
-    later = windows.join(earliest, ["name", "window"]).where(place != F.col("first"))
-    return copies.unionByName(later.select("doc_id", "start", F.lit(1).alias("size")))
+    also = windows.join(earliest, ["name", "window"]).where(place != F.col("first")).select("doc_id", "start")
+    return copies.unionByName(later.unionByName(also).withColumn("size", F.lit(1)))
 
 
 def removed_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
