@@ -139,8 +139,11 @@ def _later_windows(table: pa.Table) -> pa.Table:
     doc, at = np.repeat(doc, size), np.repeat(start, size) + within
     key = mixed(windows ^ mixed(np.repeat(name, size).view(np.uint64)))
     order = np.lexsort((at, doc, key))
-    again = order[1:][key[order[1:]] == key[order[:-1]]]
-    return pa.table({"doc_id": doc[again], "start": at[again].astype(np.int32)})
+    key, doc, at = key[order], doc[order], at[order]
+    runs = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    first = np.repeat(runs, np.diff([*runs, len(key)]))
+    later = (doc != doc[first]) | (at != at[first])
+    return pa.table({"doc_id": doc[later], "start": at[later].astype(np.int32)})
 
 
 def _listed(docs: DataFrame, first: DataFrame) -> DataFrame:
