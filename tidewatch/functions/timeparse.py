@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 # Accepted capture-time text: date, 'T', hh:mm:ss, optional fraction,
 # optional zone 'Z' or +hh:mm / -hh:mm. No zone means UTC.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -21,6 +21,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 def parse_event_ts(text: Column) -> Column:
     """ISO-8601 capture time to a UTC instant; anything else gives null."""
+    text = F.regexp_replace(text, r"(\.\d{6})\d+", "$1")  # finer than a timestamp holds
     zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), zoned.try_cast("timestamp"))
 

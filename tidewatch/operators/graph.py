@@ -140,7 +140,7 @@ def run_starts(df: DataFrame, key: str, ts: str, gap_micros: int, bucket_micros:
     prev_ts = F.coalesce(F.col("_prev"), F.col("_carry_prev"))
     is_start = prev_ts.isNull() | ((micros - F.unix_micros(prev_ts)) > F.lit(gap_micros))
     flagged = stepped.withColumn("_start", F.when(is_start, F.col(ts)))
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = flagged.withColumn("_local", F.max("_start").over(upto))
     starts = flagged.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -25,8 +25,12 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's rows under ``batch_id=<id>``, replacing a replay."""
-    write_partitions(df.withColumn("batch_id", F.lit(int(batch_id))), path, ["batch_id"])
+    """Write one batch's rows under ``batch_id=<id>``, replacing a replay.
+
+    A batch without rows leaves an empty file there, so a replay that yields
+    nothing clears what the first try wrote, and the table can always be read.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -26,8 +26,8 @@ judged AS (
   SELECT file_name, is_csv,
          CASE WHEN is_csv THEN len(arr[2:]) ELSE 0 END AS n_rows,
          CASE WHEN is_csv THEN len(list_filter(arr[2:], lambda l:
-              len(regexp_extract_all(regexp_replace(l, chr(13) || '$', ''),
-                                     '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)) <> 6)) ELSE 0 END AS n_bad
+              len(regexp_extract_all(',' || regexp_replace(l, chr(13) || '$', ''),
+                                     ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1)) <> 6)) ELSE 0 END AS n_bad
   FROM lines)
 SELECT file_name, CAST(n_rows AS BIGINT) AS rows, CAST(n_bad AS BIGINT) AS bad_rows,
        CASE WHEN NOT is_csv THEN 'skipped' WHEN n_bad > 0 THEN 'error' ELSE 'finished' END AS status

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_LABEL_FILE = "labels-main.txt"
 
-# Upper bound on a class vocabulary we are willing to broadcast to every task.
-MAX_BROADCAST_LABELS = 1_000_000
-
 
 def split_lines(body):
     """Lines of a text body: a leading byte-order mark is dropped, lines end at
@@ -19,7 +16,7 @@ def split_lines(body):
     parts = F.split(text, "\n", -1)
     parts = F.when(F.element_at(parts, -1) == F.lit(""),
                    F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return F.transform(parts, lambda line: F.regexp_replace(line, "\r$", ""))
+    return F.transform(parts, lambda line: F.regexp_replace(line, r"\r\z", ""))
 
 
 def label_vocabulary(label_files: DataFrame, file_name: str = DEFAULT_LABEL_FILE) -> DataFrame:
@@ -34,8 +31,5 @@ def label_vocabulary(label_files: DataFrame, file_name: str = DEFAULT_LABEL_FILE
 
 
 def vocabulary_size(vocab: DataFrame) -> int:
-    """Number of class names; checked so the vocabulary is safe to broadcast."""
-    n = vocab.count()
-    if n > MAX_BROADCAST_LABELS:
-        raise ValueError(f"label vocabulary has {n} names, above {MAX_BROADCAST_LABELS}")
-    return n
+    """Number of class names."""
+    return vocab.count()
