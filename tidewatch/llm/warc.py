@@ -44,7 +44,7 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0) -> None:
-    """Write ``pages`` (page_id, url, html) to WARC files in a new folder.
+    """Write ``pages`` (page_id, url, html) to gzipped WARC files in a new folder.
 
     Of pages with equal html of at least ``least_revisit_bytes``, the one with the
     smallest id is stored as a response; the others become revisits that refer to
@@ -66,7 +66,7 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
         F.concat(F.lit("X-Payload-Length: "), size.cast("string")), F.lit("Content-Type: text/html"),
         F.concat(F.lit("Content-Length: "), F.when(again, 0).otherwise(size).cast("string")))
     record = F.concat(header, F.lit(BLANK), F.when(again, "").otherwise(F.col("payload").cast("string")))
-    rows.join(first, "digest").select(record.alias("value")).write.option("lineSep", BLANK).text(path)
+    rows.join(first, "digest").select(record.alias("value")).write.option("lineSep", BLANK).text(path, compression="gzip")
 
 
 class _Files(InputPartition):
