@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm.staging import documents, filled
+from tidewatch.llm.staging import documents, filled, staged
 from tidewatch.llm.word_hashes import hashed_words, text_slices
 from tidewatch.sources.tables import read_table
 
@@ -44,6 +44,10 @@ class ToxicityModel:
     bias: float
 
 
+#: Knows no words and finds nothing toxic.
+UNTAUGHT = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
+
+
 def _weights(words: np.ndarray, known: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weight of each word, 0 for those not known."""
     if not len(known):
@@ -70,72 +74,100 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1]))) if len(values) else np.zeros(0, np.int64)
 
 
-def telling_words(docs: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
-    """The words that toxic documents hold far more often than others, as sorted hashes."""
-    share = sum(label for *_, label in docs) / len(docs)
-    every, of_word = np.unique(np.concatenate([np.unique(words) for words, _, _ in docs]), return_inverse=True)
-    toxic = np.concatenate([np.full(len(np.unique(words)), label) for words, _, label in docs])
-    seen, hits = np.bincount(of_word), np.bincount(of_word, toxic)
-    return every[(hits >= 4) & (hits - seen * share > DEVIATIONS * np.sqrt(seen * share * (1 - share)))]
+def telling_words(sample: DataFrame, share: float) -> np.ndarray:
+    """The words that toxic texts of ``sample`` (text, toxic) hold far more often than others, as sorted hashes.
+
+    ``share`` is the part of the sample that is toxic.
+    """
+    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tables:
+            for row, end, data, bounds in text_slices(table["text"]):
+                words, _, _, first = sentence_words(data, bounds)
+                found = [np.unique(words[a:b]) for a, b in zip(first[:-1], first[1:])]
+                owner = np.repeat(np.arange(row, end), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), table["toxic"].take(pa.array(owner))], ["word", "toxic"])
+
+    by_chance = F.col("seen") * share
+    counts = sample.mapInArrow(run, "word bigint, toxic int").groupBy("word").agg(
+        F.count("*").alias("seen"), F.sum("toxic").alias("hits"))
+    told = counts.where((F.col("hits") >= 4) & (F.col("hits") - by_chance > DEVIATIONS * F.sqrt(by_chance * (1 - share))))
+    return np.sort(np.array([r["word"] for r in told.select("word").collect()], np.int64).view(np.uint64))
+
+
+def known_words(sample: DataFrame, known: np.ndarray) -> DataFrame:
+    """For each text of ``sample`` its number of sentences, the known words as places in ``known``, and their sentences."""
+    shared = sample.sparkSession.sparkContext.broadcast(known)
+
+    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        for table in tables:
+            for row, end, data, bounds in text_slices(table["text"]):
+                words, sentences, _, first = sentence_words(data, bounds)
+                cuts = list(zip(first[:-1], first[1:]))
+                told = np.isin(words, known)
+                place = np.searchsorted(known, words).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([len(_runs(sentences[a:b])) for a, b in cuts], pa.int64()),
+                    pa.array([place[a:b][told[a:b]].tobytes() for a, b in cuts], pa.binary()),
+                    pa.array([sentences[a:b][told[a:b]].astype(np.int64).tobytes() for a, b in cuts], pa.binary()),
+                    table["toxic"][row:end]], ["n_sentences", "words", "sentences", "toxic"])
+
+    return sample.mapInArrow(run, "n_sentences bigint, words binary, sentences binary, toxic int")
 
 
-def fit(docs: list[tuple[np.ndarray, np.ndarray, int]], steps: int = 200, rate: float = 0.2,
+def fit(known: np.ndarray, docs: list[tuple[int, np.ndarray, np.ndarray, int]], steps: int = 200, rate: float = 0.2,
         shrink: float = 1e-4) -> ToxicityModel:
-    """Fit word weights to documents given as (word hashes, sentence numbers, label)."""
-    docs = [d for d in docs if len(d[0])]
-    if len({label for *_, label in docs}) < 2:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -10.0)
-    chosen = telling_words(docs)
-
-    sentence_starts, doc_starts, words_before, sentences_before = [], [], 0, 0
-    for words, sentences, _ in docs:
-        runs = _runs(sentences)
-        sentence_starts.append(runs + words_before)
-        doc_starts.append(sentences_before)
-        words_before, sentences_before = words_before + len(words), sentences_before + len(runs)
-    words = np.concatenate([d[0] for d in docs])
-    starts = np.concatenate(sentence_starts)
+    """Fit the weights of ``known`` words to documents as ``known_words`` gives them.
+
+    Sentences without known words all have the same odds, so their number is enough.
+    """
+    docs = [d for d in docs if d[0]]
+    toxic = np.array([d[3] for d in docs], bool)
+    if toxic.all() or not toxic.any():
+        return UNTAUGHT
+    n_sentences = np.array([d[0] for d in docs])
+    words, sentences = (np.concatenate([d[i] for d in docs]) for i in (1, 2))
+    owner = np.repeat(np.arange(len(docs)), [len(d[1]) for d in docs])
+    starts = _runs(owner * (int(sentences.max(initial=0)) + 1) + sentences)
     of_word = np.repeat(np.arange(len(starts)), np.diff([*starts, len(words)]))
-    known = np.isin(words, chosen)
-    words, of_word = np.searchsorted(chosen, words[known]), of_word[known]
-    of_sentence = np.repeat(np.arange(len(docs)), np.diff([*doc_starts, len(starts)]))
-    toxic = np.array([d[2] for d in docs], bool)
+    of_sentence = owner[starts]
+    plain = n_sentences - np.bincount(of_sentence, minlength=len(docs))
 
-    weight, bias = np.zeros(len(chosen)), np.log(toxic.mean() * len(docs) / len(starts))
-    mean, square = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
+    weight, bias = np.zeros(len(known)), np.log(toxic.sum() / n_sentences.sum())
+    mean, square = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
     for step in range(1, steps + 1):
         odds = np.clip(bias + np.bincount(of_word, weight[words], len(starts)), -30, 30)
-        total = np.bincount(of_sentence, np.logaddexp(0, odds), len(docs))  # -log of the chance that all is clean
-        slope = np.where(toxic, -1 / np.expm1(np.maximum(total, 1e-6)), 1.0) / len(docs)
+        total = np.bincount(of_sentence, np.logaddexp(0, odds), len(docs)) + plain * np.logaddexp(0, bias)
+        slope = np.where(toxic, -1 / np.expm1(np.maximum(total, 1e-6)), 1.0) / len(docs)  # total: -log of the chance that all is clean
         by_sentence = slope[of_sentence] / (1 + np.exp(-odds))
-        change = np.append(np.bincount(words, by_sentence[of_word], len(chosen)) + shrink * weight, by_sentence.sum())
+        change = np.append(np.bincount(words, by_sentence[of_word], len(known)) + shrink * weight,
+                           by_sentence.sum() + (slope * plain).sum() / (1 + np.exp(-bias)))
         mean, square = 0.9 * mean + 0.1 * change, 0.99 * square + 0.01 * change**2
         move = rate * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         weight -= move[:-1]
         bias -= move[-1]
-    return ToxicityModel(chosen, weight, float(bias))
+    return ToxicityModel(known, weight, float(bias))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Fit a model to ``labels`` (doc_id, toxic) of ``docs``, at most ``sample_docs`` of them."""
-    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
-            for row, end, data, bounds in text_slices(table["text"]):
-                words, sentences, _, first = sentence_words(data, bounds)
-                cuts = list(zip(first[:-1], first[1:]))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([words[a:b].tobytes() for a, b in cuts], pa.binary()),
-                    pa.array([sentences[a:b].astype(np.int32).tobytes() for a, b in cuts], pa.binary()),
-                    table["toxic"][row:end]], ["words", "sentences", "toxic"])
+    """Fit a model to ``labels`` (doc_id, toxic) of ``docs``, at most ``sample_docs`` of them.
 
+    Words are counted where the texts are; only the telling ones reach the
+    driver. Without labels of both kinds every text scores close to 0.
+    """
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .select(F.col("doc_id").alias("__id"), F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("__id"), "toxic").limit(sample_docs))
     # The sample's bound makes its side of the join safe to broadcast.
-    sample = docs.select("doc_id", filled("text").alias("text")).join(
-        F.broadcast(chosen), F.col("doc_id") == F.col("__id")).select("text", "toxic")
-    rows = sample.mapInArrow(run, "words binary, sentences binary, toxic int").collect()
-    return fit([(np.frombuffer(r["words"], np.uint64), np.frombuffer(r["sentences"], np.int32), r["toxic"]) for r in rows])
+    sample = staged(docs.select("doc_id", filled("text").alias("text")).join(
+        F.broadcast(chosen), F.col("doc_id") == F.col("__id")).select("text", "toxic"), "labelled-texts")
+    share = sample.agg(F.avg("toxic")).first()[0]
+    if not share or share == 1:
+        return UNTAUGHT
+    known = telling_words(sample, share)
+    return fit(known, [(r["n_sentences"], np.frombuffer(r["words"], np.int32), np.frombuffer(r["sentences"], np.int64), r["toxic"])
+                       for r in known_words(sample, known).collect()])
 
 
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
