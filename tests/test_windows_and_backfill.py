@@ -3,9 +3,11 @@
 import tempfile
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 import plain
 from tidewatch.functions.text import fold_value
+from tidewatch.operators import sinks
 from tidewatch.plans import detection
 from tidewatch.streaming import jobs
 from test_events import py_event_ts
@@ -80,6 +82,20 @@ def test_backfill_replaces_only_its_dates(spark, sf001):
     assert outbox.count() == int((batch.route == "alert").sum())
 
 
+def test_replaced_days_lose_rows_that_are_gone(spark, tmp_path):
+    def replace(rows: list[tuple[str, int]], first: str, last: str) -> list[tuple[str, int]]:
+        df = spark.createDataFrame(rows, "day string, n int").withColumn("day", F.col("day").cast("date"))
+        sinks.replace_days(df, str(tmp_path / "table"), "day", first, last)
+        stored = spark.read.schema(df.schema).parquet(str(tmp_path / "table"))
+        return sorted((str(r.day), r.n) for r in stored.collect())
+
+    assert replace([], "2026-01-01", "2026-01-03") == []
+    rows = [("2026-01-01", 1), ("2026-01-02", 2), ("2026-01-03", 3)]
+    assert replace(rows, "2026-01-01", "2026-01-03") == rows
+    assert replace([("2026-01-01", 4)], "2026-01-01", "2026-01-02") == [("2026-01-01", 4), ("2026-01-03", 3)]
+    assert replace([], "2026-01-01", "2026-01-01") == [("2026-01-03", 3)]
+
+
 def test_windowed_stats_restart_counts_nothing_twice(spark, sf001):
     out = tempfile.mkdtemp(prefix="windowed-restart-")
     first = jobs.windowed_sighting_stats_stream(spark, sf001, output_dir=out).toPandas()

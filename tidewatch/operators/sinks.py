@@ -8,6 +8,8 @@ replaces its own output and never duplicates it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,19 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_days(df: DataFrame, path: str, column: str, first: date | str, last: date | str) -> None:
+    """Make the days ``first`` to ``last`` of a table hold exactly the rows of ``df``.
+
+    The table is partitioned by the date ``column``. A day that had rows and
+    has none any more gets an empty file in place of the old ones.
+    """
+    write_partitions(df, path, [column])
+    in_range = F.col(column).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    stored = df.sparkSession.read.schema(df.schema).parquet(path).where(in_range).select(column).distinct()
+    for row in stored.join(df.select(column).distinct(), column, "left_anti").collect():
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={row[column]}")
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's rows under ``batch_id=<id>``, replacing a replay.
 

@@ -168,20 +168,22 @@ def event_conservation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_detections(classified: DataFrame, image_files: DataFrame, out: str, batch_id: int,
-                       partition_by: str = "batch_id") -> None:
+                       days: tuple[date | str, date | str] | None = None) -> None:
     """Write the result, alert outbox, tracking outbox and reject table.
 
     ``classified`` should already be materialised (read back or persisted):
     every output is derived from the same rows, so a file appearing or
-    vanishing mid-run cannot make the outputs disagree.
+    vanishing mid-run cannot make the outputs disagree. With ``days`` (first
+    and last), the outputs are kept by ``ingest_date`` instead of by batch,
+    and those days are replaced.
     """
     def write(df: DataFrame, name: str) -> None:
-        if partition_by == "batch_id":
+        if days is None:
             sinks.write_batch(df, f"{out}/{name}", batch_id)
         else:
-            sinks.write_partitions(df, f"{out}/{name}", [partition_by])
+            sinks.replace_days(df, f"{out}/{name}", "ingest_date", *days)
 
-    keep = [partition_by] if partition_by != "batch_id" else []
+    keep = ["ingest_date"] if days else []
     write(classified.select(*RESULT_COLUMNS, *keep), "result")
     alerts = messages.attach_bytes(classified.where(F.col("route") == "alert"), image_files)
     write(alerts.select("msg_offset", F.col("msg_key").alias("key"), F.lit(messages.PHOTO).alias("message_type"),
@@ -263,10 +265,11 @@ def detection_backfill(spark: SparkSession, tables_dir: str, first_date: str | d
     """Re-run detection for a range of ingest dates and replace exactly those
     dates in the result, outboxes and reject table.
 
-    Outputs are partitioned by ``ingest_date``; dynamic partition overwrite
-    replaces the chosen dates and leaves every other date as it was, so
-    running the backfill twice equals running it once. Without dates, the
-    range is every ingest date present.
+    Outputs are partitioned by ``ingest_date``. The chosen dates are replaced,
+    also where they have no rows any more, and every other date stays as it
+    was, so running the backfill twice equals running it once. Only files
+    that the chosen messages name are checked. Without dates, the range is
+    every ingest date present.
     """
     from tidewatch.functions.timeparse import utc_date
 
@@ -277,15 +280,15 @@ def detection_backfill(spark: SparkSession, tables_dir: str, first_date: str | d
         bounds = dated.agg(F.min("ingest_date").alias("lo"), F.max("ingest_date").alias("hi")).first()
         first_date = first_date or bounds["lo"]
         last_date = last_date or bounds["hi"]
-    events = dated.where(F.col("ingest_date").between(F.lit(str(first_date)).cast("date"),
-                                                      F.lit(str(last_date)).cast("date")))
+    events = dated.where(F.col("ingest_date").between(F.lit(first_date).cast("date"),
+                                                      F.lit(last_date).cast("date")))
     staged = f"{out}/_staged/{first_date}_{last_date}"
-    sinks.write_table(d.classified(events), staged)
+    sinks.write_table(d.classified(events, only_named_files=True), staged)
     classified = spark.read.parquet(staged)
-    publish_detections(classified, d.tables.image_files, out, 0, partition_by="ingest_date")
-    result = spark.read.parquet(f"{out}/result")
-    return (result.where(F.col("ingest_date").between(F.lit(str(first_date)).cast("date"),
-                                                      F.lit(str(last_date)).cast("date")))
+    publish_detections(classified, d.tables.image_files, out, 0, days=(first_date, last_date))
+    result = spark.read.schema(classified.select(*RESULT_COLUMNS, "ingest_date").schema).parquet(f"{out}/result")
+    return (result.where(F.col("ingest_date").between(F.lit(first_date).cast("date"),
+                                                      F.lit(last_date).cast("date")))
             .select("msg_offset", "ingest_date", "route", "label", "probability", "reason"))
 
 
