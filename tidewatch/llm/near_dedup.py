@@ -130,8 +130,8 @@ def _confirmed_in_blocks(apart: DataFrame, others: DataFrame, sets: DataFrame, p
     Both sides are dealt into blocks of about BLOCK sets, and a task compares two
     blocks with one matrix product, so only links become rows.
     """
-    def blocks(members: DataFrame, name: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("part")
+    def blocks(members: DataFrame, count: str, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.col(count) / BLOCK)).alias("part")
         return (members.select("key", "id", part).join(sets, "id").groupBy("key", "part")
                 .agg(F.collect_list(F.struct("id", "shingles")).alias(name)).drop("part"))
 
@@ -158,7 +158,7 @@ def _confirmed_in_blocks(apart: DataFrame, others: DataFrame, sets: DataFrame, p
                 x, y = np.nonzero((100 * shared >= percent * union) & (ids[:, None] != other_ids[None, :]))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[x]), pa.array(other_ids[y])], ["a", "b"])
 
-    return (blocks(apart, "one").join(blocks(others, "other"), "key").select("one", "other")
+    return (blocks(apart, "n_apart", "one").join(blocks(others, "n", "other"), "key").select("one", "other")
             .mapInArrow(run, "a bigint, b bigint").distinct())
 
 
@@ -203,16 +203,18 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (key, id, n, group, main) of the bands with several groups; ``main`` is the largest group there.
+    """Members (key, id, n, group, main, n_apart) of the bands with several groups.
 
+    ``main`` is the largest group of the band and ``n_apart`` the number of members outside it.
     A member that ``groups`` (id, group) doesn't name is a group of its own.
     """
     grouped = staged(members.join(groups, "id", "left")
                      .select("key", "id", "n", F.coalesce("group", "id").alias("group")), "grouped-members")
     largest = staged(
         grouped.groupBy("key", "group").agg(F.count("*").alias("size"))
-        .groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1").select("key", F.col("largest.group").alias("main")), "mixed-bands")
+        .groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("size"))
+        .select("key", F.col("largest.group").alias("main"), (F.col("size") - F.col("largest.size")).alias("n_apart"))
+        .where("n_apart > 0"), "mixed-bands")
     return staged(grouped.join(largest, "key"), "mixed-members")
 
 
