@@ -36,6 +36,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def utc_day_start(day: Column) -> Column:
+    """The instant at which a UTC calendar date begins."""
+    return F.timestamp_micros(F.unix_date(day) * F.lit(MICROS_PER_DAY))
+
+
 def utc_hour_of_day(ts: Column) -> Column:
     """The UTC hour of day, 0 to 23."""
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")

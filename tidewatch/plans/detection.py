@@ -271,7 +271,7 @@ def detection_backfill(spark: SparkSession, tables_dir: str, first_date: str | d
     that the chosen messages name are checked. Without dates, the range is
     every ingest date present.
     """
-    from tidewatch.functions.timeparse import utc_date
+    from tidewatch.functions.timeparse import utc_date, utc_day_start
 
     d = _detection(spark, tables_dir)
     out = output_dir or fresh_dir(spark, "backfill")
@@ -280,8 +280,9 @@ def detection_backfill(spark: SparkSession, tables_dir: str, first_date: str | d
         bounds = dated.agg(F.min("ingest_date").alias("lo"), F.max("ingest_date").alias("hi")).first()
         first_date = first_date or bounds["lo"]
         last_date = last_date or bounds["hi"]
-    events = dated.where(F.col("ingest_date").between(F.lit(first_date).cast("date"),
-                                                      F.lit(last_date).cast("date")))
+    # Bounds on the stored column let the scan skip data of other days.
+    events = dated.where((F.col("ingest_ts") >= utc_day_start(F.lit(first_date).cast("date")))
+                         & (F.col("ingest_ts") < utc_day_start(F.date_add(F.lit(last_date).cast("date"), 1))))
     staged = f"{out}/_staged/{first_date}_{last_date}"
     sinks.write_table(d.classified(events, only_named_files=True), staged)
     classified = spark.read.parquet(staged)
