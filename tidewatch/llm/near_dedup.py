@@ -1,7 +1,7 @@
 """Near-duplicate documents by shingle overlap, found with similarity sketches.
 
-A document's set holds its distinct two-word shingles. Its sketch has a fixed number
-of places: in each round every shingle is thrown into one place with a value, the
+A document's set holds its distinct shingles, runs of a given number of words. Its
+sketch has a fixed number of places: in each round every shingle is thrown into one place with a value, the
 least value stays, and an earlier round beats a later one; once all places are
 filled the rest of the rounds is skipped, and a last series of rounds, one for each
 place, fills what chance left empty. Two sketches agree in a place about as often as their
@@ -27,6 +27,10 @@ from tidewatch.operators.graph import connected_components
 #: Overlap, as a percentage of the union, from which documents are linked.
 PERCENT = 80
 
+#: Words in a shingle. Fewer words link documents with more scattered changes: at 80 %
+#: overlap, long texts may differ in about 2.3 % of their words with five, 5.7 % with two.
+WIDTH = 5
+
 #: Sketches have BANDS * ROWS places. Sets that overlap by 80 % share no band with
 #: a chance of (1 - 0.8**5)**30, about 7 in a million.
 BANDS, ROWS = 30, 5
@@ -39,14 +43,20 @@ _ROUND_SEEDS = seeds(2 * PLACES, start=1000)
 _LAST = np.uint64(2**64 - 1)
 
 
-def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text of a slice.
+def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> list[np.ndarray]:
+    """The sorted distinct hashes of each text's shingles of ``width`` words.
 
-    A text of one word has that word as its only shingle; one without words has none.
+    A text of fewer words is its own only shingle; one without words has none.
     """
     words, _, _, first = hashed_words(data, bounds)
-    pairs = mixed(words[:-1] * np.uint64(3) + mixed(words[1:])) if len(words) > 1 else words[:0]
-    return [np.unique(pairs[a: b - 1]) if b - a > 1 else words[a:b] for a, b in zip(first[:-1], first[1:])]
+    runs = [words]  # hashes of runs of one word, of two, and so on
+    while len(runs) < width:
+        runs.append(mixed(runs[-1][:-1] * np.uint64(3) + mixed(words[len(runs):])))
+    sets = []
+    for a, b in zip(first[:-1], first[1:]):
+        n = max(1, min(width, b - a))
+        sets.append(np.unique(runs[n - 1][a: b - n + 1]))
+    return sets
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -76,12 +86,12 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
+def _sketched(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles, and for sets with shingles their digest and band keys."""
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for row, end, data, bounds in text_slices(table["text"]):
-                sets = shingle_sets(data, bounds)
+                sets = shingle_sets(data, bounds, width)
                 filled_rows = [s for s in sets if len(s)]
                 keys = iter(band_keys(np.array([sketch(s) for s in filled_rows])) if filled_rows else ())
                 yield pa.RecordBatch.from_arrays([
@@ -94,13 +104,13 @@ def _sketched(docs: DataFrame) -> DataFrame:
         run, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
 
 
-def _full_sets(docs: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     """doc_id and its whole set, as sorted 64-bit hashes."""
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for row, end, data, bounds in text_slices(table["text"]):
                 yield pa.RecordBatch.from_arrays(
-                    [table["doc_id"][row:end], pa.array([s.tobytes() for s in shingle_sets(data, bounds)], pa.binary())],
+                    [table["doc_id"][row:end], pa.array([s.tobytes() for s in shingle_sets(data, bounds, width)], pa.binary())],
                     ["id", "shingles"])
 
     return docs.select("doc_id", filled("text").alias("text")).mapInArrow(run, "id bigint, shingles binary")
@@ -162,7 +172,7 @@ def _confirmed_in_blocks(apart: DataFrame, others: DataFrame, sets: DataFrame, p
             .mapInArrow(run, "a bigint, b bigint").distinct())
 
 
-def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _links(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
     """Confirmed links between distinct sets that connect every group of near copies.
 
     ``nodes`` has id and bands. Comparing all members of a large band pair by pair
@@ -176,7 +186,7 @@ def _links(docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     shared_keys = staged(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     members = staged(keyed.join(shared_keys, "key"), "band-members")
     sets = staged(_full_sets(docs.join(
-        members.select(F.col("id").alias("__id")).distinct(), F.col("doc_id") == F.col("__id"), "left_semi")), "shingle-sets")
+        members.select(F.col("id").alias("__id")).distinct(), F.col("doc_id") == F.col("__id"), "left_semi"), width), "shingle-sets")
 
     weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
     rank = F.struct("weight", (-F.col("id")).alias("minus"))
@@ -218,8 +228,8 @@ def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
     return staged(grouped.join(largest, "key"), "mixed-members")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Group the rows of ``docs`` (whole-number doc_id, text) by overlap of their shingles.
+def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
+    """Group the rows of ``docs`` (whole-number doc_id, text) by overlap of their shingles of ``width`` words.
 
     Returns doc_id, n_shingles, component_id (the smallest doc_id that links
     reach) and kept (that document itself), one row per input row. A null or
@@ -227,10 +237,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     the same answer; no rows give no rows; other columns are ignored. Shingles
     are told apart by 64-bit hashes.
     """
-    rows = staged(_sketched(docs), "sketches")
+    rows = staged(_sketched(docs, width), "sketches")
     nodes = staged(rows.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "distinct-sets")
-    links = _links(docs, nodes, percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    links = _links(docs, nodes, percent, width).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     groups = staged(connected_components(nodes, links).join(nodes.select("id", "digest"), "id")
                     .select("digest", "component"), "near-groups")
     return rows.join(groups, "digest", "left").select(
@@ -238,12 +248,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         F.coalesce("component", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def without_near_copies(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def without_near_copies(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns as they were."""
-    dropped = near_duplicate_groups(docs, percent).where("NOT kept").select(F.col("doc_id").alias("__id")).distinct()
+    dropped = near_duplicate_groups(docs, percent, width).where("NOT kept").select(F.col("doc_id").alias("__id")).distinct()
     return docs.join(dropped, docs["doc_id"] == dropped["__id"], "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group the near copies among all documents."""
-    return near_duplicate_groups(documents(spark, tables_dir))
+    """Group the near copies among all documents, by overlap of their word pairs."""
+    return near_duplicate_groups(documents(spark, tables_dir), width=2)
