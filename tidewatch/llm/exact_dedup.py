@@ -8,6 +8,7 @@ sort-merge join that doesn't move the index.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from tidewatch.session import fresh_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+#: Batches in which a table is added to the index.
+BATCHES = 3
+
 
 def folded(text: Column | str) -> Column:
     """The text with A-Z in lower case and all else as it is; null is empty."""
@@ -71,15 +75,31 @@ class DigestIndex:
         return decided
 
 
-def duplicate_groups(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
+def _added_in_batches(rows: DataFrame, index: DigestIndex, batches: int) -> DataFrame:
+    """(digest, keep_id, group_size) of all ``rows``, added by falling ranges of doc_id.
+
+    The largest ids come first, so the row that the index keeps of a new text is
+    the one with the largest id of all. Rows without an id come last.
+    """
+    number = F.col("doc_id").cast("bigint")
+    cuts = rows.select(number.cast("double").alias("id")).approxQuantile("id", [k / batches for k in range(1, batches)], 0.01)
+    # The number of cuts above an id; null counts as below all of them.
+    batch = sum((F.coalesce(number < int(cut), F.lit(True)).cast("int") for cut in set(cuts)), F.lit(0))
+    parts = [index.add(rows.where(batch == k)) for k in range(len(set(cuts)) + 1)]
+    return staged(reduce(DataFrame.unionByName, parts).groupBy("digest").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")), "digest-totals")
+
+
+def duplicate_groups(docs: DataFrame, index: DigestIndex | None = None, batches: int = BATCHES) -> DataFrame:
     """Say for every row of ``docs`` (doc_id, text) which row of its text stays.
 
     Returns doc_id, keep_id, group_size, kept and text_sha256, one row per
     input row. Null counts as the empty text; rows that repeat with the same id
-    get the same answer; no rows give no rows. Other columns are ignored.
+    get the same answer; no rows give no rows. Other columns are ignored. The rows
+    meet the index in ``batches``, which bounds what one of its joins handles.
     """
     rows = staged(docs.select("doc_id", text_digest(docs["text"]).alias("digest")), "digests")
-    groups = (index or DigestIndex(docs.sparkSession)).add(rows)
+    groups = _added_in_batches(rows, index or DigestIndex(docs.sparkSession), batches)
     # Both sides are plain scans: a text that fills much of the table is a skewed
     # join key, which adaptive execution splits.
     return rows.join(groups, "digest").select(
