@@ -56,13 +56,22 @@ RANDOM_STRINGS = (
     RandomString("random_text", r"[A-Za-z0-9+/_=-]{20,}", DIGITS + LETTERS + LETTERS.upper() + "+/_=-", 20, 3.7),
 )
 
-#: Strings that are long but public: letters or digits alone, words joined by
-#: dashes, underscores or slashes, and UUIDs.
+#: Strings that are long but public: digits alone or joined by dashes, underscores
+#: or slashes, and UUIDs. Words are told by their letters, see ``made_of_words``.
 ALLOWED = (
-    r"^[A-Za-z]+$", r"^[0-9]+$", r"^[A-Za-z]*([-_/=+]+[A-Za-z]*)+$", r"^[0-9]*([-_/=+]+[0-9]*)+$",
+    r"^[0-9]+$", r"^[0-9]*([-_/=+]+[0-9]*)+$",
     r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
 )
 
+#: Letter pairs that are frequent in European languages. Of random pairs, a tenth is among them.
+WORD_PAIRS = """
+    ad ai al an ar as at au be ca ce ch co da de di ea ed ei el em en er es eu ge ha he hi ic ie in io is it la
+    le li ll ma me nd ne ng no ns nt on or os ou qu ra re ri ro sc se si st ta te th ti to ue un ur us ve
+""".split()
+
+#: The share of frequent pairs from which letters are taken for words.
+WORD_SHARE = 0.3
+
 #: Matches are located in blocks of this many, so the work stays in proportion to their number.
 BLOCK = 512
 
@@ -147,17 +156,24 @@ def highest_entropy(string: Column, alphabet: str, window: int) -> Column:
     return F.when(F.char_length(string) >= window, let(codes, slide)).otherwise(F.lit(0.0))
 
 
+def made_of_words(string: Column) -> Column:
+    """Whether a string has no digit and its letters, taken as a whole, pair up as they do in words."""
+    frequent = F.regexp_count(string, F.lit(f"(?i)(?={'|'.join(WORD_PAIRS)})"))
+    return ~string.rlike("[0-9]") & (frequent >= WORD_SHARE * F.regexp_count(string, F.lit("(?=[A-Za-z]{2})")))
+
+
 def random_secrets(text: Column) -> Column:
-    """Spans of strings that look random and are on no allow-list."""
+    """Spans of strings that look random, are on no allow-list and not made of words."""
     allowed = "|".join(ALLOWED)
 
     def found(form: RandomString) -> Column:
         def suspicious(span: Column) -> Column:
             string = F.lower(span["match"]) if form.kind == "random_hex" else span["match"]
-            return ~string.rlike(allowed) & (highest_entropy(string, form.alphabet, form.window) >= form.bits)
+            return ~string.rlike(allowed) & ~made_of_words(string) & (highest_entropy(string, form.alphabet, form.window) >= form.bits)
 
-        # Strings without a digit are all on the allow-list.
-        return F.filter(located(text, form.pattern, form.kind, text.rlike("[0-9]")), suspicious)
+        # The six letters of hex alone never reach the entropy that counts.
+        possible = text.rlike("[0-9]") if form.kind == "random_hex" else None
+        return F.filter(located(text, form.pattern, form.kind, possible), suspicious)
 
     return F.concat(*map(found, RANDOM_STRINGS))
 
