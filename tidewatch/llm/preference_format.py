@@ -7,10 +7,11 @@ text of assistant turns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm.quality_rules import let
+from tidewatch.sources.tables import read_table
 
 TURN = "struct<role:string,text:string>"
 
@@ -57,22 +58,38 @@ def common_turns(chosen: Column, rejected: Column) -> Column:
                .otherwise(F.size(s)).cast("int"))
 
 
+def clean_turns(turns: Column) -> Column:
+    """Turns ready to be rendered: roles in lower case, null as empty, and no text that looks like a header.
+
+    A text may hold the sign that opens a header, by chance or to pose as another speaker; a
+    space inside it takes its meaning away.
+    """
+    def plain(text: Column) -> Column:
+        return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
+
+    return F.transform(F.coalesce(turns, F.array().cast(f"array<{TURN}>")), lambda t: F.struct(
+        F.lower(F.trim(plain(t["role"]))).alias("role"), plain(t["text"]).alias("text")))
+
+
 def preference_examples(pairs: DataFrame, key: str) -> DataFrame:
     """Format ``pairs``, with ``chosen`` and ``rejected`` as arrays of (role, text).
 
     Returns ``key``, prompt_turns, prompt, and for each side its completion and
     mask, the spans of the completion to train on. A null conversation or one without turns gives an empty
-    completion, as do two equal conversations; null roles and texts count as empty.
+    completion, as do two equal conversations; null roles and texts count as empty. ``usable`` tells whether
+    both sides have an answer to train on, which also needs the two to differ. Rows that repeat stay, no rows
+    give no rows, and other columns are ignored.
     """
-    def clean(name: str) -> Column:
-        turns = F.coalesce(F.col(name), F.array().cast(f"array<{TURN}>"))
-        return F.transform(turns, lambda t: F.struct(F.coalesce(t["role"], F.lit("")).alias("role"),
-                                                     F.coalesce(t["text"], F.lit("")).alias("text")))
-
-    sides = pairs.select(key, clean("chosen").alias("chosen"), clean("rejected").alias("rejected"))
+    sides = pairs.select(key, *(clean_turns(F.col(side)).alias(side) for side in ("chosen", "rejected")))
     cut = sides.withColumn("prompt_turns", common_turns(F.col("chosen"), F.col("rejected")))
     rest = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in ("chosen", "rejected")}
     return cut.select(
         key, "prompt_turns", rendered(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt"),
         *(column for side, turns in rest.items() for column in (
-            rendered(turns).alias(side), answer_spans(turns).alias(f"{side}_mask"))))
+            rendered(turns).alias(side), answer_spans(turns).alias(f"{side}_mask")))
+    ).withColumn("usable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
+
+
+def format_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format all preference pairs of a table folder for training."""
+    return preference_examples(read_table(spark, tables_dir, "preference_pairs"), "pair_id")
