@@ -51,9 +51,14 @@ def points_within(points: DataFrame, id_col: str, distance_km: float) -> DataFra
     return pairs.where(distance <= F.lit(distance_km)).select("a", "b")
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
+def in_tasks(df: DataFrame, tasks: int | None) -> DataFrame:
+    """``df`` in at most ``tasks`` partitions, without moving rows; None changes nothing."""
+    return df if tasks is None else df.coalesce(tasks)
+
+
+def _undirected(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each edge once as (a, b) with a < b; self-loops dropped."""
-    return (edges.where(F.col("a") != F.col("b"))
+    return (in_tasks(edges, tasks).where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -62,22 +67,22 @@ def _neighbours(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int | None) -> DataFrame:
     """Link every strictly larger neighbour of u to the least of u's
     neighbourhood (u included)."""
     nb = _neighbours(edges)
     least = nb.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     return _undirected(nb.where(F.col("v") > F.col("u")).join(least, on="u")
-                       .select(F.col("v").alias("a"), F.col("m").alias("b")))
+                       .select(F.col("v").alias("a"), F.col("m").alias("b")), tasks)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int | None) -> DataFrame:
     """Link u and its smaller neighbours to the least of them."""
     smaller = _neighbours(edges).where(F.col("v") < F.col("u"))
     least = smaller.groupBy("u").agg(F.min("v").alias("m"))
     spokes = smaller.join(least, on="u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centres = least.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return _undirected(spokes.unionByName(centres))
+    return _undirected(spokes.unionByName(centres), tasks)
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -86,9 +91,12 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(hashed), F.bit_xor(F.xxhash64(hashed))).first())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """(id, component): component is the smallest id in id's component.
 
+    A caller that knows how many ``tasks`` suit the number of edges can name it; small inputs
+    then aren't spread over all shuffle partitions in each step.
+
     ``nodes`` has ``id``; ``edges`` has ``src`` and ``dst`` (undirected).
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
     turn every component into a star around its smallest node in
@@ -101,13 +109,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     spark = nodes.sparkSession
     root = fresh_dir(spark, "components")
-    current = _undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")))
-    current.write.parquet(f"{root}/round-0000")
+    current = _undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b")), tasks)
+    in_tasks(current, tasks).write.parquet(f"{root}/round-0000")
     current = spark.read.parquet(f"{root}/round-0000")
     seen = _fingerprint(current)
     for round_no in itertools.count(1):
         path = f"{root}/round-{round_no:04d}"
-        _small_star(_large_star(current)).write.parquet(path)
+        starred = _small_star(in_tasks(_large_star(current, tasks), tasks), tasks)
+        in_tasks(starred, tasks).write.parquet(path)
         current = spark.read.schema(current.schema).parquet(path)
         before, seen = seen, _fingerprint(current)
         if seen == before:
