@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm.staging import documents, filled, staged
 from tidewatch.llm.word_hashes import hashed_words, mixed, seeds, text_slices
-from tidewatch.operators.graph import connected_components
+from tidewatch.operators.graph import connected_components, in_tasks
 
 #: Overlap, as a percentage of the union, from which documents are linked.
 PERCENT = 80
@@ -36,8 +36,14 @@ WIDTH = 5
 BANDS, ROWS = 30, 5
 PLACES = BANDS * ROWS
 
-#: Members of a band up to which they are compared pair by pair, and sets in a block beyond.
-BLOCK = 32
+#: Members of a band up to which they are compared pair by pair; larger bands are compared in blocks.
+PAIRED_BAND = 32
+
+#: About the most shingles, and sets, in a block: what one comparison holds in memory.
+BLOCK_SHINGLES, BLOCK_SETS = 32_000, 256
+
+#: Documents for each task of the steps that follow the sketches.
+ROWS_PER_TASK = 4000
 
 _ROUND_SEEDS = seeds(2 * PLACES, start=1000)
 _LAST = np.uint64(2**64 - 1)
@@ -116,7 +122,7 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", filled("text").alias("text")).mapInArrow(run, "id bigint, shingles binary")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, tasks: int) -> DataFrame:
     """The pairs (a, b) whose full sets overlap by ``percent`` of their union or more."""
     def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
@@ -131,18 +137,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ones = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     others = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(ones, "a").join(others, "b").select("a", "b", "one", "other").mapInArrow(run, "a bigint, b bigint")
+    both = in_tasks(in_tasks(pairs.join(ones, "a"), tasks).join(others, "b"), tasks)
+    return both.select("a", "b", "one", "other").mapInArrow(run, "a bigint, b bigint")
 
 
-def _confirmed_in_blocks(apart: DataFrame, others: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed_in_blocks(apart: DataFrame, others: DataFrame, sets: DataFrame, percent: int, tasks: int) -> DataFrame:
     """Links between members standing apart and others in the same large band.
 
-    Both sides are dealt into blocks of about BLOCK sets, and a task compares two
+    Both sides are dealt into blocks of bounded size, and a task compares two
     blocks with one matrix product, so only links become rows.
     """
     def blocks(members: DataFrame, count: str, name: str) -> DataFrame:
-        part = F.pmod(F.xxhash64("id"), F.ceil(F.col(count) / BLOCK)).alias("part")
-        return (members.select("key", "id", part).join(sets, "id").groupBy("key", "part")
+        shingles = F.col("volume") * F.col(count) / F.col("n")
+        parts = F.ceil(F.greatest(shingles / BLOCK_SHINGLES, F.col(count) / BLOCK_SETS))
+        part = F.pmod(F.xxhash64("id"), parts).alias("part")
+        return (in_tasks(members.select("key", "id", part).join(sets, "id"), tasks).groupBy("key", "part")
                 .agg(F.collect_list(F.struct("id", "shingles")).alias(name)).drop("part"))
 
     def counted(block: pa.StructScalar) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -172,60 +181,65 @@ def _confirmed_in_blocks(apart: DataFrame, others: DataFrame, sets: DataFrame, p
             .mapInArrow(run, "a bigint, b bigint").distinct())
 
 
-def _links(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
+def _links(docs: DataFrame, nodes: DataFrame, percent: int, width: int, tasks: int) -> DataFrame:
     """Confirmed links between distinct sets that connect every group of near copies.
 
-    ``nodes`` has id and bands. Comparing all members of a large band pair by pair
+    ``nodes`` has id, n_shingles and bands. Comparing all members of a large band pair by pair
     would make as many rows as the square of its size. So each member is first
     compared with one centre, the document that shares most bands with others; in
     a group of copies that is one close to the original. A member that this leaves
     outside the main group of a band is compared with one member of that group,
     and only those still outside after that with all members of the band.
     """
-    keyed = nodes.select("id", F.explode("bands").alias("key"))
-    shared_keys = staged(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
-    members = staged(keyed.join(shared_keys, "key"), "band-members")
-    sets = staged(_full_sets(docs.join(
-        members.select(F.col("id").alias("__id")).distinct(), F.col("doc_id") == F.col("__id"), "left_semi"), width), "shingle-sets")
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        return staged(in_tasks(df, tasks), name)
+
+    keyed = nodes.select("id", "n_shingles", F.explode("bands").alias("key"))
+    shared_keys = kept(keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("volume")).where("n > 1"),
+                       "shared-bands")
+    members = kept(keyed.drop("n_shingles").join(shared_keys, "key"), "band-members")
+    wanted = members.select(F.col("id").alias("doc_id")).distinct()
+    sets = kept(_full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), width), "shingle-sets")
 
     weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
     rank = F.struct("weight", (-F.col("id")).alias("minus"))
-    heads = staged(members.select("key", "id").join(weight, "id").groupBy("key").agg(F.max(rank).alias("head")), "band-heads")
-    nearest = (members.select("key", "id").join(heads, "key").groupBy("id").agg(F.max("head").alias("head"))
+    weighed = in_tasks(members.select("key", "id").join(weight, "id"), tasks)
+    heads = kept(weighed.groupBy("key").agg(F.max(rank).alias("head")), "band-heads")
+    nearest = (in_tasks(members.select("key", "id").join(heads, "key"), tasks).groupBy("id").agg(F.max("head").alias("head"))
                .select(F.col("id").alias("a"), (-F.col("head.minus")).alias("b")).where("a != b"))
-    to_centre = staged(_confirmed(nearest, sets, percent), "links-to-centre")
+    to_centre = kept(_confirmed(nearest, sets, percent, tasks), "links-to-centre")
 
-    mixed = _mixed_bands(members, to_centre.select(F.col("a").alias("id"), F.col("b").alias("group")))
+    mixed = _mixed_bands(members, to_centre.select(F.col("a").alias("id"), F.col("b").alias("group")), tasks)
     some = mixed.where("group = main").groupBy("key").agg(F.min_by("id", F.xxhash64("id", "key")).alias("b"))
     to_some = mixed.where("group != main").select("key", F.col("id").alias("a")).join(some, "key").select("a", "b")
-    links = to_centre.unionByName(staged(_confirmed(to_some.distinct(), sets, percent), "links-to-some"))
+    links = to_centre.unionByName(kept(_confirmed(in_tasks(to_some, tasks).distinct(), sets, percent, tasks), "links-to-some"))
 
     mixed = _mixed_bands(members, connected_components(
-        members.select("id"), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-        .withColumnRenamed("component", "group"))
+        members.select("id"), links.select(F.col("a").alias("src"), F.col("b").alias("dst")), tasks)
+        .withColumnRenamed("component", "group"), tasks)
     apart = mixed.where("group != main")
-    few = apart.where(F.col("n") <= BLOCK).select("key", F.col("id").alias("x"), F.col("group").alias("x_group"))
-    pairs = (few.join(mixed, "key").where("x_group != group")
+    few = apart.where(F.col("n") <= PAIRED_BAND).select("key", F.col("id").alias("x"), F.col("group").alias("x_group"))
+    pairs = (in_tasks(few.join(mixed, "key"), tasks).where("x_group != group")
              .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-    large = F.col("n") > BLOCK
-    return (links.unionByName(_confirmed(pairs, sets, percent))
-            .unionByName(_confirmed_in_blocks(apart.where(large), mixed.where(large), sets, percent)))
+    large = F.col("n") > PAIRED_BAND
+    return (links.unionByName(kept(_confirmed(pairs, sets, percent, tasks), "links-in-small-bands"))
+            .unionByName(kept(_confirmed_in_blocks(apart.where(large), mixed.where(large), sets, percent, tasks), "links-in-large-bands")))
 
 
-def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (key, id, n, group, main, n_apart) of the bands with several groups.
+def _mixed_bands(members: DataFrame, groups: DataFrame, tasks: int) -> DataFrame:
+    """Members (key, id, n, volume, group, main, n_apart) of the bands with several groups.
 
     ``main`` is the largest group of the band and ``n_apart`` the number of members outside it.
     A member that ``groups`` (id, group) doesn't name is a group of its own.
     """
-    grouped = staged(members.join(groups, "id", "left")
-                     .select("key", "id", "n", F.coalesce("group", "id").alias("group")), "grouped-members")
-    largest = staged(
-        grouped.groupBy("key", "group").agg(F.count("*").alias("size"))
-        .groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("size"))
+    grouped = staged(in_tasks(members.join(groups, "id", "left"), tasks)
+                     .select("key", "id", "n", "volume", F.coalesce("group", "id").alias("group")), "grouped-members")
+    sizes = in_tasks(grouped.groupBy("key", "group").agg(F.count("*").alias("size")), tasks)
+    largest = staged(in_tasks(
+        sizes.groupBy("key").agg(F.max(F.struct("size", "group")).alias("largest"), F.sum("size").alias("size"))
         .select("key", F.col("largest.group").alias("main"), (F.col("size") - F.col("largest.size")).alias("n_apart"))
-        .where("n_apart > 0"), "mixed-bands")
-    return staged(grouped.join(largest, "key"), "mixed-members")
+        .where("n_apart > 0"), tasks), "mixed-bands")
+    return staged(in_tasks(grouped.join(largest, "key"), tasks), "mixed-members")
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
@@ -238,10 +252,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, width: int =
     are told apart by 64-bit hashes.
     """
     rows = staged(_sketched(docs, width), "sketches")
-    nodes = staged(rows.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "distinct-sets")
-    links = _links(docs, nodes, percent, width).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    groups = staged(connected_components(nodes, links).join(nodes.select("id", "digest"), "id")
+    tasks = 1 + rows.count() // ROWS_PER_TASK
+    nodes = staged(in_tasks(rows.where("digest IS NOT NULL AND doc_id IS NOT NULL").groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("bands").alias("bands")), tasks), "distinct-sets")
+    links = _links(docs, nodes, percent, width, tasks).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    groups = staged(in_tasks(connected_components(nodes, links, tasks).join(nodes.select("id", "digest"), "id"), tasks)
                     .select("digest", "component"), "near-groups")
     return rows.join(groups, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
@@ -250,8 +265,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT, width: int =
 
 def without_near_copies(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
     """``docs`` with one document of each group of near copies, all columns as they were."""
-    dropped = near_duplicate_groups(docs, percent, width).where("NOT kept").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == dropped["__id"], "left_anti")
+    dropped = near_duplicate_groups(docs, percent, width).where("NOT kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
