@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewatch.llm.staging import documents, filled
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = "<|endoftext|>"
 END_OF_TEXT_ID = 50256
 
 #: How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that is too long for tiktoken, whose pattern then runs out of stack.
+VERY_LONG_SPACE = re.compile(r"\s{100000}")
+
 #: Chunks that one task remembers; past this many its memory starts afresh.
 CHUNKS_KEPT = 20_000
 
@@ -69,10 +74,21 @@ class TextEncoder:
     """Encodes texts to ids, as little-endian unsigned 32-bit integers."""
 
     def __init__(self, folder: str):
-        self.encoding = load_encoding(folder)
+        self.folder, self.encoding = folder, load_encoding(folder)
+
+    def _slowly(self, text: str) -> list[int]:
+        """The ids by the slower tokenizers library, which takes any text."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(os.path.join(self.folder, TOKENIZER_FILE))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str) -> bytes:
-        if END_OF_TEXT in text:
+        if VERY_LONG_SPACE.search(text):
+            ids = self._slowly(text)
+        elif END_OF_TEXT in text:
             ids = self.encoding.encode(text, allowed_special="all")
         else:
             ids = self.encoding.encode_ordinary(text)

@@ -114,14 +114,13 @@ def without_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFra
     both id and text. Rows meet the decisions by digest and id together, so a
     text with many copies is spread over all tasks.
     """
-    groups = duplicate_groups(docs, index).where("kept").select(
-        F.col("text_sha256").alias("__digest"), F.col("doc_id").alias("__id")).distinct()
-    tagged = docs.withColumn("__own_digest", text_digest(docs["text"]))
-    kept = tagged.join(groups, (F.col("__own_digest") == F.col("__digest"))
-                       & tagged["doc_id"].eqNullSafe(F.col("__id")), "left_semi")
-    same = Window.partitionBy("__own_digest", "doc_id").orderBy("__own_digest")
-    return (kept.withColumn("__copy", F.row_number().over(same)).where("__copy = 1")
-            .drop("__copy", "__own_digest"))
+    # The rows' own columns travel in one struct, so that no name among them can clash.
+    tagged = docs.select(F.struct(*docs.columns).alias("row"), docs["doc_id"], text_digest(docs["text"]).alias("text_sha256"))
+    stays = duplicate_groups(docs, index).where("kept").select(
+        F.col("text_sha256").alias("digest"), F.col("doc_id").alias("id")).distinct()
+    kept = tagged.join(stays, (F.col("text_sha256") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    same = Window.partitionBy("text_sha256", "doc_id").orderBy("text_sha256")
+    return kept.withColumn("copy", F.row_number().over(same)).where("copy = 1").select("row.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

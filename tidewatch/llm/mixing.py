@@ -16,7 +16,7 @@ from tidewatch.llm.quality_rules import WORD, let
 from tidewatch.llm.staging import documents, filled, staged
 
 #: About as many documents of all sources are put in order by one task.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 10_000
 
 #: How often a document may be used.
 MOST_REPEATS = 3

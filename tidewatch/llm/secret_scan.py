@@ -59,7 +59,7 @@ RANDOM_STRINGS = (
 #: Strings that are long but public: digits alone or joined by dashes, underscores
 #: or slashes, and UUIDs. Words are told by their letters, see ``made_of_words``.
 ALLOWED = (
-    r"^[0-9]+$", r"^[0-9]*([-_/=+]+[0-9]*)+$",
+    r"^[0-9/_=+-]+$",
     r"^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
 )
 

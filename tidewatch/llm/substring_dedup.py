@@ -150,7 +150,10 @@ def _listed(docs: DataFrame, first: DataFrame) -> DataFrame:
     """The documents that hold some of the stretches, with a list of them."""
     listed = (first.select("first.doc_id", F.struct("name", "first.start", "size").alias("one"))
               .groupBy(F.col("doc_id").alias("__id")).agg(F.collect_list("one").alias("listed")))
-    return docs.join(listed, F.col("doc_id") == F.col("__id")).select("doc_id", "text", "listed")
+    # Where texts share an id, a stretch of a longer one may lie past the end of another.
+    inside = F.filter("listed", lambda one: one["start"] + one["size"] + (LENGTH - 1) <= F.octet_length("text"))
+    return (docs.join(listed, F.col("doc_id") == F.col("__id")).select("doc_id", "text", inside.alias("listed"))
+            .where(F.size("listed") > 0))
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
@@ -178,7 +181,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def removed_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Which bytes lie in the given runs of windows, or in windows that repeat within the text."""
+    """Which bytes lie in the given runs of windows, or in windows that repeat within the text.
+
+    Runs past the end of the text, which belong to a longer one with the same id, are cut off.
+    """
     steps = np.zeros(len(data) + 1, np.int64)
     if len(data) >= LENGTH:
         _, windows = hashes(data)
@@ -187,8 +193,8 @@ def removed_bytes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
         repeats[first] = False
         own = np.flatnonzero(repeats)
         starts, sizes = np.concatenate((starts, own)), np.concatenate((sizes, np.ones(len(own), np.int64)))
-        np.add.at(steps, starts, 1)
-        np.add.at(steps, starts + sizes + LENGTH - 1, -1)
+        np.add.at(steps, np.minimum(starts, len(data)), 1)
+        np.add.at(steps, np.minimum(starts + sizes + LENGTH - 1, len(data)), -1)
     return np.cumsum(steps[:-1]) > 0
 
 
@@ -197,8 +203,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_bytes, n_removed, n_spans (runs of removed bytes) and the
     bytes that are left, one row per input row. Null counts as the empty text, and texts of
-    under LENGTH bytes stay whole. Rows that share an id count as one
-    document; no rows give no rows; other columns are left out. Strings are
+    under LENGTH bytes stay whole. Rows that share an id count as versions of one
+    document: what repeats in one of them is removed at the same place in all; no rows give no rows; other columns are left out. Strings are
     told apart by 64-bit hashes.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), filled("text").alias("text"))
