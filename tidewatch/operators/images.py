@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewatch.functions import png
+from tidewatch.sources import jpeg
 
 TARGET_SIZE = 224
 PIXEL_MEAN = 117.0
@@ -47,42 +48,53 @@ def probe_image(content: Column) -> Column:
     return _probe_udf(content)
 
 
-PROBE_CACHE = "image-probes"
+#: Folder of the verdicts on stored files. Change the number when the readers accept other files than before.
+PROBE_CACHE = "image-verdicts-2"
+
+PROBE_COLUMNS = ["path", "modified", "length", "valid", "width", "height", "mode"]
 
 
 def probe_files(image_files: DataFrame, cache_dir: str | None = None) -> DataFrame:
     """(path, length, valid, width, height, mode): one row per stored file.
 
-    Whether bytes decode depends on the bytes alone, so probe results are
-    keyed by the content's SHA-256. With ``cache_dir`` (by default a folder
-    under the session's work folder) digests already probed are read back
-    and only contents never seen before go through the Python decoder; their
-    results are appended for later jobs and batches. Hashing runs in the
-    JVM, so a repeat job costs a scan and a join on 64-character digests
-    instead of a Python decode per file.
+    Verdicts are kept in a table keyed by path, modification time and length (``cache_dir``, by default
+    a folder under the session's work folder). Files that it holds aren't opened again: a later job reads the
+    listing alone, without contents. New files are judged where they are read, so no contents move between executors
+    unless many files are new at once.
     """
-    hashed = image_files.select("path", "length", "content", F.sha2(F.col("content"), 256).alias("digest"))
-    spark = image_files.sparkSession
-    if cache_dir is None:
-        from tidewatch.session import work_root
-
-        cache_dir = f"{work_root(spark)}/{PROBE_CACHE}"
     from tidewatch.operators.sinks import table_exists
+    from tidewatch.session import work_root
 
+    spark, key = image_files.sparkSession, PROBE_COLUMNS[:3]
+    cache_dir = cache_dir or f"{work_root(spark)}/{PROBE_CACHE}"
+    listing, unseen = image_files.select(*key), image_files
     if table_exists(spark, f"{cache_dir}/_SUCCESS"):
-        known = spark.read.parquet(cache_dir).dropDuplicates(["digest"])
-        unseen = hashed.join(known.select("digest"), on="digest", how="left_anti")
-    else:
-        known, unseen = None, hashed
-    fresh = (unseen.select("digest", "content").dropDuplicates(["digest"])
-             .select("digest", probe_image(F.col("content")).alias("p"))
-             .select("digest", "p.valid", "p.width", "p.height", "p.mode")).persist()
-    if known is None or fresh.limit(1).count() > 0:
-        fresh.write.mode("append").parquet(cache_dir)
-    fresh.unpersist()
-    probes = spark.read.parquet(cache_dir).dropDuplicates(["digest"])
-    return (hashed.select("path", "length", "digest").join(probes, on="digest", how="inner")
-            .select("path", "length", "valid", "width", "height", "mode"))
+        new = listing.join(spark.read.parquet(cache_dir).select(*key), on=key, how="left_anti")
+        unseen = None if new.isEmpty() else image_files.join(new, on=key, how="left_semi")
+    if unseen is not None:
+        _judged(unseen).write.mode("append").parquet(cache_dir)
+    # Two jobs may judge one file at the same time, and both keep the same verdict.
+    verdicts = spark.read.parquet(cache_dir).dropDuplicates(key)
+    return listing.join(verdicts, on=key, how="inner").drop("modified")
+
+
+def _judged(image_files: DataFrame) -> DataFrame:
+    """PROBE_COLUMNS of every file, from its contents."""
+    from tidewatch.session import fresh_dir
+
+    spark, staging = image_files.sparkSession, fresh_dir(image_files.sparkSession, "image-verdicts-new")
+    image_files.select("path", "modified", "length", jpeg.is_jpeg(F.col("content")).alias("jpeg"),
+                       probe_image(F.col("content")).alias("p")).select(
+        "path", "modified", "length", "p.valid", "p.width", "p.height", "p.mode", "jpeg").write.parquet(staging)
+    rows = spark.read.parquet(staging)
+    if rows.where("jpeg").isEmpty():
+        return rows.drop("jpeg")
+    photos = jpeg.pictures(image_files).select(
+        "path", F.lit(True).alias("valid"), "width", "height",
+        F.when(F.col("nChannels") == 1, F.lit("grey")).otherwise(F.lit("rgb")).alias("mode"))
+    judged = rows.where("jpeg").select("path", "modified", "length").join(photos, "path", "left").withColumn(
+        "valid", F.coalesce("valid", F.lit(False)))
+    return rows.where("NOT jpeg").drop("jpeg").unionByName(judged)
 
 
 def image_rejects(image_files: DataFrame) -> DataFrame:
@@ -121,7 +133,8 @@ TENSOR_SCHEMA = T.StructType([
 
 
 def _decode_batches(batches):
-    for batch in batches:
+    """Decode files a few at a time, so that a task holds few images' pixels."""
+    for batch in (b.slice(at, TENSOR_BATCH_ROWS) for b in batches for at in range(0, b.num_rows, TENSOR_BATCH_ROWS)):
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         out = {"path": [], "valid": [], "height": [], "width": [], "channels": [], "pixels": []}
@@ -166,6 +179,33 @@ def decode_images(image_files: DataFrame) -> DataFrame:
     return image_files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
+def _picture_batches(batches):
+    """Pixels of pictures as Spark's image source gives them: bytes in B, G, R order, or grey alone."""
+    for batch in (b.slice(at, TENSOR_BATCH_ROWS) for b in batches for at in range(0, b.num_rows, TENSOR_BATCH_ROWS)):
+        out = {name: batch.column(name).to_pylist() for name in ("path", "height", "width")}
+        out |= {"valid": [True] * batch.num_rows, "channels": [3] * batch.num_rows, "pixels": []}
+        for data, channels in zip(batch.column("data").to_pylist(), batch.column("nChannels").to_pylist()):
+            stored = np.frombuffer(data, np.uint8).reshape(-1, channels)
+            rgb = np.repeat(stored, 3, axis=1) if channels == 1 else stored[:, 2::-1]
+            out["pixels"].append(rgb.reshape(-1).astype(np.int32))
+        yield _to_batch(out, DECODED_SCHEMA)
+
+
+def decode_photos(photos: DataFrame) -> DataFrame:
+    """Like ``decode_images``, for stores that hold JPEG photos next to PNG images.
+
+    The content tells the format. JPEG photos go through Spark's image source; one
+    without its end mark was cut short and isn't valid.
+    """
+    is_jpeg = jpeg.is_jpeg(F.col("content"))
+    pictures = jpeg.pictures(photos)
+    broken = photos.where(is_jpeg).select("path").join(pictures.select("path"), "path", "left_anti").select(
+        "path", *(F.lit(None).cast(f.dataType).alias(f.name) for f in DECODED_SCHEMA.fields[1:]))
+    return (decode_images(photos.where(~is_jpeg))
+            .unionByName(pictures.select("path", "height", "width", "nChannels", "data").mapInArrow(_picture_batches, DECODED_SCHEMA))
+            .unionByName(broken.withColumn("valid", F.lit(False))))
+
+
 def resize_bilinear(rgb: np.ndarray, out_h: int = TARGET_SIZE, out_w: int = TARGET_SIZE) -> np.ndarray:
     """Bilinear resize sampling source row y*H/out_h and column x*W/out_w.
 

@@ -57,3 +57,20 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
+
+
+@dataclass(frozen=True)
+class FieldTables(Tables):
+    """The tables of a field deployment, with its own topic, photo store and model outputs."""
+
+    @property
+    def camera_events(self) -> DataFrame:
+        return self.read("field_messages")
+
+    @property
+    def image_files(self) -> DataFrame:
+        return self.read("field_photos")
+
+    @property
+    def model_outputs(self) -> DataFrame:
+        return self.read("field_scores")
