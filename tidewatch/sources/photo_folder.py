@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator
 
@@ -33,3 +34,28 @@ def store_files(files: DataFrame, folder: str) -> DataFrame:
             yield table.select(["path"])
 
     return files.select("path", F.coalesce("content", F.lit(b"")).alias("content")).mapInArrow(run, "path string")
+
+
+def read_files(paths: DataFrame, folder: str) -> DataFrame:
+    """(path, modified, length, content) of the files at ``path`` below ``folder``.
+
+    Only these files are looked up and opened. A path without a file, or of a folder, gives no row.
+    """
+    from pyarrow import fs
+
+    columns = ["path", "modified", "length", "content"]
+
+    def run(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_folder(folder)
+        for table in tables:
+            for path in table["path"].to_pylist():
+                # The path must be the file's own name, not another way to write it.
+                info = store.get_file_info(f"{root}/{path.lstrip('/')}") if path == posixpath.normpath(path) else None
+                if info is not None and info.type == fs.FileType.File:
+                    with store.open_input_stream(info.path) as file:
+                        content = file.read()
+                    modified = pa.array([info.mtime], pa.timestamp("us", "UTC"))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path]), modified, pa.array([len(content)], pa.int64()), pa.array([content], pa.binary())], columns)
+
+    return paths.select("path").mapInArrow(run, "path string, modified timestamp, length bigint, content binary")
