@@ -30,7 +30,8 @@ END_OF_TEXT_ID = 50256
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: White space that is too long for tiktoken, whose pattern then runs out of stack.
-VERY_LONG_SPACE = re.compile(r"\s{100000}")
+VERY_LONG = 100_000
+VERY_LONG_SPACE = re.compile(rf"\s{{{VERY_LONG}}}")
 
 #: Chunks that one task remembers; past this many its memory starts afresh.
 CHUNKS_KEPT = 20_000
@@ -86,7 +87,7 @@ class TextEncoder:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str) -> bytes:
-        if VERY_LONG_SPACE.search(text):
+        if len(text) >= VERY_LONG and VERY_LONG_SPACE.search(text):
             ids = self._slowly(text)
         elif END_OF_TEXT in text:
             ids = self.encoding.encode(text, allowed_special="all")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,6 +20,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter
 
 from tidewatch.llm.staging import filled, staged
 from tidewatch.session import fresh_dir
+from tidewatch.sources.photo_folder import open_folder
 from tidewatch.sources.tables import read_table
 
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -60,6 +62,7 @@ def write_archive(pages: DataFrame, path: str, least_revisit_bytes: int = 0) ->
     again = F.coalesce((F.col("page_id") != F.col("first")) & (size >= least_revisit_bytes), F.lit(False))
     header = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(again, "revisit").otherwise("response")),
+        F.lit(f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"),
         F.format_string("WARC-Record-ID: <urn:page:%s>", F.coalesce(F.col("page_id").cast("string"), F.lit(""))),
         F.concat(F.lit("WARC-Target-URI: "), "url"), F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(again, F.concat(F.lit("WARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))),
@@ -92,7 +95,7 @@ class WarcReader(DataSourceReader):
                 yield one
 
     def partitions(self) -> list[_Files]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = open_folder(self.path)
         found = store.get_file_info(fs.FileSelector(root, recursive=True))
         runs, room = [], 0
         for info in sorted(found, key=lambda info: info.path):
@@ -108,7 +111,7 @@ class WarcReader(DataSourceReader):
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
         if partition is None or not partition.paths:
             return
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = open_folder(self.path)
         rows, size = [], 0
         for path in partition.paths:
             with io.BufferedReader(store.open_input_stream(path), 1 << 20) as file:
@@ -138,12 +141,16 @@ class WarcReader(DataSourceReader):
             length = int(fields.get("content-length", 0))
             values = {column: fields.get(field) for column, field in FIELDS.items()}
             keep = all(values[name] in wanted for name, wanted in self.wanted.items())
-            payload = None
+            payload, left = None, length
             if keep and self.with_payload:
                 payload = file.read(length)
-            else:
-                while length:
-                    length -= len(file.read(min(length, 1 << 20))) or length
+                left -= len(payload)
+                if fields.get("content-type", "").startswith("application/http"):
+                    payload = payload.partition(BLANK.encode())[2]  # what follows the HTTP header
+            while left and (skipped := len(file.read(min(left, 1 << 20)))):
+                left -= skipped
+            if left:
+                raise ValueError(f"record {fields.get('warc-record-id')} is cut short: {left} of {length} bytes are missing")
             if keep:
                 full = fields.get("x-payload-length", fields.get("content-length"))
                 yield (*values.values(), int(full) if full else None, payload)
@@ -172,16 +179,34 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, then list the records of the archive."""
-    path = fresh_dir(spark, "archive")
-    write_archive(read_table(spark, tables_dir, "pages"), path)
+def stored_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """The records of an archive that ``write_archive`` made, with their payloads measured.
+
+    Returns page_id, payload_bytes, payload_digest, record_type and refers_to. Length and digest come from the bytes
+    that were read; a revisit has those of the response it refers to, or null if that holds another
+    payload than the revisit names.
+    """
     register(spark)
-    records = spark.read.format("warc").option("payload", "false").load(path)
 
     def page(record_id: str) -> Column:
         return F.expr(f"try_cast(regexp_extract({record_id}, '<urn:page:(.*)>', 1) AS BIGINT)")
 
-    return records.select(
-        page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
+    records = staged(spark.read.format("warc").load(path).select(
+        page("record_id").alias("page_id"), page("refers_to").alias("refers_to"), "record_type",
+        F.substring_index("payload_digest", ":", -1).alias("named_digest"),
+        F.octet_length("payload").cast("bigint").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest")), "archive-records")
+    is_revisit = F.col("record_type") == "revisit"
+    responses = records.where(~is_revisit)
+    # Written out and joined as they are, so that a page with very many revisits is a skewed key, which Spark splits.
+    originals = responses.select(F.col("page_id").alias("refers_to"), F.col("payload_digest").alias("named_digest"),
+                                 "payload_digest", "payload_bytes").distinct()
+    revisits = records.where(is_revisit).drop("payload_bytes", "payload_digest").join(originals, ["refers_to", "named_digest"], "left")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return responses.select(columns).unionByName(revisits.select(columns))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, then read the archive back and list its records."""
+    path = fresh_dir(spark, "archive")
+    write_archive(read_table(spark, tables_dir, "pages"), path)
+    return stored_payloads(spark, path)
