@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -47,6 +48,37 @@ def float32(value: Column) -> Column:
     return reduce(F.concat, (_byte(F.shiftright(bits, 8 * k).bitwiseAND(F.lit(0xFF))) for k in range(4)))
 
 
+def header(schema_id: int) -> bytes:
+    """How a message begins: a zero byte and the schema's registry number in four bytes, highest first."""
+    return b"\x00" + schema_id.to_bytes(4, "big")
+
+
 def framed(schema_id: int, *fields: Column) -> Column:
-    """A message: a zero byte, the schema's registry number in four bytes, highest first, and the fields."""
-    return F.concat(F.lit(b"\x00" + schema_id.to_bytes(4, "big")), *fields)
+    """A message: its header and the fields."""
+    return F.concat(F.lit(header(schema_id)), *fields)
+
+
+def _size_in(prefix: Column) -> Column:
+    """The count that a variable-length integer, given as hexadecimal digits, stands for; null if it is negative or missing."""
+    groups = (F.coalesce(F.conv(F.substring(prefix, 2 * k + 1, 2), 16, 10).cast("bigint"), F.lit(0)).bitwiseAND(F.lit(0x7F))
+              * F.lit(1 << 7 * k) for k in range(5))
+    number = reduce(lambda a, b: a + b, groups)
+    return F.when((prefix != "") & (number % 2 == 0), F.shiftright(number, 1))
+
+
+def with_strings(rows: DataFrame, body: str, names: Sequence[str]) -> DataFrame:
+    """``rows`` with the texts held by the binary column ``body``, in columns ``names``.
+
+    ``whole`` is true if the body is exactly these texts; otherwise the texts mean nothing.
+    """
+    rows = rows.withColumn("_at", F.lit(1))
+    for name in names:
+        rows = (rows.withColumn("_prefix", F.regexp_extract(F.hex(F.substring(body, F.col("_at"), F.lit(5))), "^(?:[89A-F].)*[0-7].", 0))
+                .withColumn("_size", _size_in(F.col("_prefix")))
+                .withColumn("_size", F.when(F.col("_size") <= F.octet_length(body), F.col("_size")).cast("int"))
+                .withColumn("_from", F.col("_at") + F.shiftright(F.length("_prefix"), 1))
+                .withColumn(name, F.substring(body, F.col("_from"), F.col("_size")).cast("string"))
+                .withColumn("_at", F.col("_from") + F.col("_size")))
+    readable = reduce(lambda a, b: a & b, (F.is_valid_utf8(F.col(name)) for name in names))
+    whole = F.coalesce((F.col("_at") == F.octet_length(body) + 1) & readable, F.lit(False))
+    return rows.withColumn("whole", whole).drop("_at", "_prefix", "_size", "_from")
