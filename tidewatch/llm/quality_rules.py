@@ -7,6 +7,7 @@ rules are timed on a sample and those that reject most per second come first.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -23,6 +24,9 @@ SYMBOL = r"[#*$%&|<>]"
 #: About as many rows are timed to put the rules in order.
 SAMPLE_ROWS = 1000
 
+#: How often each rule is timed.
+TIMED_RUNS = 4
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, also inside lambdas."""
@@ -118,19 +122,28 @@ def sampled(docs: DataFrame, rows: int, seed: int = 7) -> DataFrame:
 
 
 def ordered_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by rejected texts per second of work on a sample, best first."""
-    sample = staged(sampled(docs, sample_rows).select(filled("text").alias("text")), "rule-sample")
+    """``rules`` by rejected texts per second of work on a sample, best first.
 
-    def seconds(hit: Column) -> tuple[float, int]:
-        began = time.perf_counter()
-        hits = sample.select(words_of(F.col("text")).alias("words"), "text").agg(F.count_if(hit)).first()[0]
-        return time.perf_counter() - began, hits
+    Each rule runs a few times and its shortest time counts, as the first run includes compiling. Rules that
+    differ by less than a step of four times keep their given order, so noise in the timing seldom matters.
+    """
+    sample = staged(sampled(docs, sample_rows).select(filled("text").alias("text")), "rule-sample")
 
-    plain = min(seconds(F.size("words") < 0)[0] for _ in range(2))
+    def measured(hit: Column) -> tuple[float, int]:
+        """The shortest time that counting the hits takes, and their number."""
+        counted = sample.select(words_of(F.col("text")).alias("words"), "text").agg(F.count_if(hit))
+        times = []
+        for _ in range(TIMED_RUNS):
+            began = time.perf_counter()
+            hits = counted.first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), hits
+
+    plain, _ = measured(F.size("words") < 0)
     gain = {}
     for rule in rules:
-        took, hits = seconds(rule.rejects(F.col("text"), F.col("words")))
-        gain[rule.name] = (hits + 0.01) / max(took - plain, 0.001)
+        took, hits = measured(rule.rejects(F.col("text"), F.col("words")))
+        gain[rule.name] = round(math.log((hits + 0.01) / max(took - plain, 0.01), 4))
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
