@@ -179,6 +179,27 @@ def decode_images(image_files: DataFrame) -> DataFrame:
     return image_files.select("path", "content").mapInArrow(_decode_batches, DECODED_SCHEMA)
 
 
+def _view_batches(batches):
+    """Brightness and contrast of each readable file; its pixels stay in the task."""
+    for batch in batches:
+        rows = []
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            rgb = _decode_or_none(content.as_py())
+            if rgb is not None:
+                light = rgb.reshape(-1, 3) @ np.array([0.299, 0.587, 0.114])
+                rows.append({"path": path, "brightness": float(light.mean()), "contrast": float(light.std())})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(
+            [("path", pa.string()), ("brightness", pa.float64()), ("contrast", pa.float64())]))
+
+
+def photo_views(image_files: DataFrame) -> DataFrame:
+    """(path, brightness, contrast) of every file that decodes.
+
+    Brightness is the mean over the pixels, weighted as the eye sees colours, and contrast their standard deviation.
+    """
+    return image_files.select("path", "content").mapInArrow(_view_batches, "path string, brightness double, contrast double")
+
+
 def _picture_batches(batches):
     """Pixels of pictures as Spark's image source gives them: bytes in B, G, R order, or grey alone."""
     for batch in (b.slice(at, TENSOR_BATCH_ROWS) for b in batches for at in range(0, b.num_rows, TENSOR_BATCH_ROWS)):
