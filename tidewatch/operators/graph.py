@@ -27,28 +27,31 @@ def _cells(df: DataFrame, lat: str, lon: str, cell: float) -> DataFrame:
             .withColumn("_cz", F.floor(z / F.lit(cell))))
 
 
-def points_within(points: DataFrame, id_col: str, distance_km: float) -> DataFrame:
-    """Pairs (a, b) with a < b of distinct points at most ``distance_km`` apart.
+def near_pairs(probes: DataFrame, points: DataFrame, id_col: str, distance_km: float) -> DataFrame:
+    """Pairs (a, b) of a probe and a point at most ``distance_km`` apart.
 
-    ``points`` has ``id_col``, ``lat`` and ``lon``. Each point probes the 27
+    Both sides have ``id_col``, ``lat`` and ``lon``. Each probe looks into the 27
     grid cells around its own; the equi-join on cell keys yields candidates
     that the exact great-circle distance then filters.
     """
     cell = geo.chord_for_km(distance_km)
-    located = _cells(points.select(id_col, "lat", "lon"), "lat", "lon", cell)
     offsets = F.array(*[F.array(F.lit(dx), F.lit(dy), F.lit(dz)) for dx, dy, dz in NEIGHBOUR_OFFSETS])
-    probes = located.select(
+    looking = _cells(probes.select(id_col, "lat", "lon"), "lat", "lon", cell).select(
         F.col(id_col).alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
         F.explode(offsets).alias("d"), "_cx", "_cy", "_cz",
     ).select("a", "a_lat", "a_lon",
              (F.col("_cx") + F.col("d")[0]).alias("_cx"),
              (F.col("_cy") + F.col("d")[1]).alias("_cy"),
              (F.col("_cz") + F.col("d")[2]).alias("_cz"))
-    targets = located.select(F.col(id_col).alias("b"), F.col("lat").alias("b_lat"),
-                             F.col("lon").alias("b_lon"), "_cx", "_cy", "_cz")
-    pairs = probes.join(targets, on=["_cx", "_cy", "_cz"], how="inner").where(F.col("a") < F.col("b"))
+    targets = _cells(points.select(id_col, "lat", "lon"), "lat", "lon", cell).select(
+        F.col(id_col).alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "_cx", "_cy", "_cz")
     distance = geo.haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon"))
-    return pairs.where(distance <= F.lit(distance_km)).select("a", "b")
+    return looking.join(targets, on=["_cx", "_cy", "_cz"], how="inner").where(distance <= F.lit(distance_km)).select("a", "b")
+
+
+def points_within(points: DataFrame, id_col: str, distance_km: float) -> DataFrame:
+    """Pairs (a, b) with a < b of distinct points at most ``distance_km`` apart."""
+    return near_pairs(points, points, id_col, distance_km).where(F.col("a") < F.col("b"))
 
 
 def in_tasks(df: DataFrame, tasks: int | None) -> DataFrame:
