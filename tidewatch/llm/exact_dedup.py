@@ -69,7 +69,9 @@ class DigestIndex:
         added = staged(new, "digest-new")
         known = groups.drop("keep_id").join(self.entries().hint("merge"), "digest")
         decided = staged(added.select("digest", "group_size", "keep_id").unionByName(known), "digest-decided")
-        (added.select("digest", "keep_id").repartition(self.buckets, "digest")
+        # A bucket's rows go to one task, however many tasks there are, so a batch adds at most one file to each bucket.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        (added.select("digest", "keep_id").repartitionByRange(self.buckets, bucket)
          .write.format("parquet").mode("append").bucketBy(self.buckets, "digest").sortBy("digest")
          .saveAsTable(self.table))
         return decided
