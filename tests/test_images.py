@@ -83,6 +83,20 @@ def test_same_size_resize_is_identity():
     assert np.array_equal(images.resize_bilinear(img, 9, 6), img.astype(np.float32))
 
 
+def test_resized_values_are_exact_and_equal_ones_are_equal_floats():
+    rgb = np.random.default_rng(3).integers(0, 256, size=(48, 80, 3), dtype=np.uint8)
+    found = images.resize_bilinear(rgb)
+    pixels, size = rgb.astype(object), images.TARGET_SIZE
+    for y, x in [(0, 0), (5, 7), (101, 33), (223, 223), (220, 3)]:
+        (top, down), (left, right) = divmod(y * 48, size), divmod(x * 80, size)
+        lower, beside = min(top + 1, 47), min(left + 1, 79)
+        parts = ((pixels[top, left] * (size - right) + pixels[top, beside] * right) * (size - down)
+                 + (pixels[lower, left] * (size - right) + pixels[lower, beside] * right) * down)
+        assert [float(v) for v in found[y, x]] == [float(np.float32(p / size**2)) for p in parts]
+    # Weights here are multiples of 1/14, so all values are multiples of 1/196.
+    assert len(np.unique(found)) == len(np.unique(np.rint(found.astype(float) * 196)))
+
+
 def test_normalize_golden_case():
     out = images.normalize(np.array([0, 117, 255], dtype=np.float32))
     assert out.tolist() == [-117.0, 0.0, 138.0]
