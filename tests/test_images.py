@@ -97,6 +97,12 @@ def test_resized_values_are_exact_and_equal_ones_are_equal_floats():
     assert len(np.unique(found)) == len(np.unique(np.rint(found.astype(float) * 196)))
 
 
+@pytest.mark.parametrize("size", [1, 3, 16, 300])
+def test_resize_to_other_sizes_stays_within_the_neighbours(size):
+    white = np.full((5, 9, 3), 255, dtype=np.uint8)
+    assert (images.resize_bilinear(white, size, size) == 255).all()
+
+
 def test_normalize_golden_case():
     out = images.normalize(np.array([0, 117, 255], dtype=np.float32))
     assert out.tolist() == [-117.0, 0.0, 138.0]
