@@ -1,9 +1,11 @@
 """Golden cases for the PNG reader, resize and normalisation."""
 
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewatch.functions import png
@@ -109,6 +111,16 @@ def test_normalize_golden_case():
     assert out.dtype == np.float32
 
 
+def test_probing_holds_one_file_beside_the_batch():
+    files = pa.array([bytes([i]) * 1_000_000 for i in range(30)])  # no image, made up for the test
+    tracemalloc.start()
+    found = images._probe(files).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [{"valid": False, "width": None, "height": None, "mode": None}] * 30
+    assert peak < 5_000_000
+
+
 def test_probe_cache_gives_the_same_answers(spark, odd):
     import tempfile
 
