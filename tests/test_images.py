@@ -105,6 +105,17 @@ def test_resize_to_other_sizes_stays_within_the_neighbours(size):
     assert (images.resize_bilinear(white, size, size) == 255).all()
 
 
+def test_prepared_pictures_of_one_size_stand_together(spark):
+    shapes = [(4, 6, 3), (6, 4, 3), (5, 5, 3)]
+    files = [(str(i), bytearray(encode_png(np.full(shapes[i % 3], i, np.uint8), 2))) for i in range(12)] + [("broken", bytearray(b"?")), ("empty", None)]
+    stored = spark.createDataFrame(files, "path string, content binary").coalesce(1)
+    for prepared, shift in ((images.resize_images(stored, 8), 0), (images.prepared_tensors(stored, 8), 117)):
+        rows = prepared.collect()
+        assert {r.path: set(r.pixels) for r in rows} == {str(i): {float(i - shift)} for i in range(12)}
+        kinds = [int(r.path) % 3 for r in rows]
+        assert sum(a != b for a, b in zip(kinds, kinds[1:])) == 2
+
+
 def test_normalize_golden_case():
     out = images.normalize(np.array([0, 117, 255], dtype=np.float32))
     assert out.tolist() == [-117.0, 0.0, 138.0]
