@@ -68,3 +68,13 @@ def test_lonely_alert_and_no_rows(spark):
     alone = spark.createDataFrame([(1, "a", 5, 1.0, 1.0, "x", 1), (2, "a", 5, 1.0, 1.0, "x", 0)], SCHEMA)
     assert by_offset(surroundings.surroundings(alone, timedelta(hours=2), 50.0).collect()) == {1: (0, 0, 0, None, None, None)}
     assert surroundings.surroundings(alone.limit(0), timedelta(hours=2), 50.0).isEmpty()
+
+
+def test_a_crowd_of_cameras_is_asked_as_a_whole(spark, monkeypatch):
+    draw, asked, answered = random.Random(4), [], surroundings._answered
+    crowd = [(100 + i, f"c{i}", i, 10 + draw.random() / 500, 10 + draw.random() / 500, "x", 0) for i in range(300)]
+    rows = crowd + [(i, "watch", i * 30, 10.2, 10.2, "y", 1) for i in range(10)]
+    monkeypatch.setattr(surroundings, "_answered", lambda *given: asked.append(given[1].count()) or answered(*given))
+    found = surroundings.surroundings(spark.createDataFrame(rows, SCHEMA), timedelta(microseconds=20), 50.0).collect()
+    assert by_offset(found) == all_pairs(rows, 20, 50.0)
+    assert asked[0] < 20 * 10  # not one question for each of 300 cameras
