@@ -36,7 +36,7 @@ def tables(spark, photos, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("job", [detection.attach_image_bytes])
+@pytest.mark.parametrize("job", [detection.attach_image_bytes, detection.classify_events])
 def test_written_result_holds_a_photo_about_once(spark, photos, tables, tmp_path, job):
     job(spark, tables).write.parquet(f"{tmp_path}/out")
     rows = spark.read.parquet(f"{tmp_path}/out").select("msg_offset", "source_file", "image").collect()
